@@ -200,7 +200,7 @@ per AS (
   GROUP BY month_no, cluster, Account
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY month_no, cluster
-                               ORDER BY seconds DESC, Account COLLATE binary) AS rank
+                               ORDER BY seconds DESC, Account) AS rank
   FROM per
 )
 SELECT month_no, cluster, CAST(rank AS INTEGER) AS rank, Account, seconds / 3600.0 AS hours, jobs
@@ -326,8 +326,8 @@ distinct_rows AS (
          ReservationId, AllocTRES, source_file, cluster, billed_seconds
   FROM jobs WHERE billed_seconds IS NOT NULL
 ), ranked AS (
-  SELECT *, row_number() OVER (ORDER BY billed_seconds DESC, JobIDRaw, source_file COLLATE binary,
-                               JobID COLLATE binary) AS rank
+  SELECT *, row_number() OVER (ORDER BY billed_seconds DESC, JobIDRaw, source_file,
+                               JobID) AS rank
   FROM distinct_rows
 )
 SELECT CAST(rank AS INTEGER) AS rank, JobIDRaw, JobID, source_file, Account, Partition, cluster,
