@@ -74,10 +74,13 @@ def read_jobs_glob(spark: SparkSession, pattern: str,
 
 def union_jobs(*tables: DataFrame) -> DataFrame:
     """Append job tables, keeping duplicates. Each table is first cast to the
-    fixed schema so types that drifted between files cannot break the union."""
+    fixed schema so types that drifted between files cannot break the union;
+    a column a table lacks is NULL (never resolved to a function of the same
+    name, such as ``User``)."""
     def conform(df: DataFrame) -> DataFrame:
         extra = [c for c in df.columns if c not in ACCOUNTING_COLUMNS]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in JOB_SCHEMA.fields],
-                         *extra)
+        fixed = [(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in JOB_SCHEMA.fields]
+        return df.select(*fixed, *extra)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                   [conform(t) for t in tables])
