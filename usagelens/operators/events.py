@@ -26,10 +26,27 @@ MB = 1024 * 1024
 KB = 1024
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def might_be(kinds, line: Column | None = None) -> Column:
+    """True for lines that can hold an event of one of ``kinds``: the kind's
+    name appears literally, or the line has a JSON escape that could spell it."""
+    line = F.col("line") if line is None else line
+    test = line.contains("\\u")
+    for kind in kinds:
+        test = test | line.contains(kind)
+    return test
+
+
+def parse_event_lines(lines: DataFrame, kinds=None) -> DataFrame:
     """Lines with ``run_id``, ``is_event``, ``event`` (the Event field of
-    events, NULL otherwise) and the flat metric fields."""
-    staged = lines.select("log_path", "line_no", "line", parse_event(F.col("line")).alias("_ev"))
+    events, NULL otherwise) and the flat metric fields.
+
+    With ``kinds`` given, only lines that can hold those kinds are parsed (a
+    cheap substring test skips environment dumps, task starts and the like);
+    other lines keep their run but carry no event."""
+    parsed = parse_event(F.col("line"))
+    if kinds:
+        parsed = F.when(might_be(kinds), parsed)
+    staged = lines.select("log_path", "line_no", "line", parsed.alias("_ev"))
     event_ok = is_json_object_event(F.col("_ev"), F.col("line"))
     fields = event_fields(F.col("_ev"))
     return staged.select(
@@ -47,7 +64,7 @@ def select_events(events: DataFrame, kinds=METRIC_EVENTS) -> DataFrame:
 def flatten_events(lines: DataFrame) -> DataFrame:
     """One flat row per stage-submitted, stage-completed and task-end event:
     counters default to 0, times to NULL; a line present twice counts twice."""
-    return (select_events(parse_event_lines(lines))
+    return (select_events(parse_event_lines(lines, METRIC_EVENTS))
             .select("run_id", "log_path", "line_no", "event", "num_tasks", "launch_ms",
                     "finish_ms", "local_bytes", "remote_bytes", "legacy_bytes",
                     "written_bytes"))
@@ -60,7 +77,7 @@ def _is(kind: str) -> Column:
 def run_aggregates(lines: DataFrame) -> DataFrame:
     """Raw per-run totals in one pass: stage counts, submitted tasks, shuffle
     bytes over task ends, and first launch / last finish of task ends."""
-    parsed = parse_event_lines(lines)
+    parsed = parse_event_lines(lines, METRIC_EVENTS)
     task_end = _is(TASK_END)
     zero = F.lit(0).cast("bigint")
 
@@ -264,3 +281,25 @@ SELECT log_path, any_value(run_id) AS run_id, count(*) AS lines,
        arg_max(bad, line_no) AS truncated
 FROM marked GROUP BY log_path
 """
+
+STAGE_COUNTS_SQL = EVENTS_SQL + _RUN_AGG_SQL + """
+SELECT run_id, stages_submitted, stages_completed FROM agg
+"""
+
+TASK_TOTALS_SQL = EVENTS_SQL + _RUN_AGG_SQL + """
+SELECT run_id, total_tasks FROM agg
+"""
+
+TASK_SPAN_SQL = EVENTS_SQL + _RUN_AGG_SQL + """
+SELECT run_id, CASE WHEN last_finish > 0 THEN (last_finish - first_launch) / 1000.0 ELSE 0.0 END
+  AS task_span_s
+FROM agg
+"""
+
+SHUFFLE_READ_SQL = EVENTS_SQL + _RUN_AGG_SQL + """
+SELECT run_id, read_bytes / 1048576.0 AS shuffle_read FROM agg
+"""
+
+SHUFFLE_WRITE_SQL = EVENTS_SQL + _RUN_AGG_SQL + """
+SELECT run_id, written_bytes / 1048576.0 AS shuffle_write FROM agg
+"""

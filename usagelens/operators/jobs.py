@@ -8,6 +8,7 @@ produce: only rows of job exports, tagged with ``period`` and ``month_no``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,13 @@ def enriched_job_rows(records: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -
     return enrich_jobs(job_rows(records, policy), policy)
 
 
+def persist_jobs(jobs: DataFrame) -> DataFrame:
+    """Keep enriched rows in memory, spilling to disk, so several reports
+    share one read. Blocks lost with an executor are recomputed from the
+    scan; the caller unpersists when done."""
+    return jobs.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # --- filters ------------------------------------------------------------------
 
 def filter_periods(jobs: DataFrame, months: list[int] | list[str]) -> DataFrame:

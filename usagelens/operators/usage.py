@@ -138,3 +138,22 @@ SELECT period, cluster,
        CAST(sum(billed_seconds) AS BIGINT) AS sum_billed_seconds
 FROM jobs GROUP BY period, cluster
 """
+
+FUNDED_HOURS_SQL = ENRICHED_JOBS_SQL + """
+SELECT period, cluster, coalesce(sum(billed_seconds), 0) / 3600.0 AS used_hours
+FROM jobs WHERE agency IN ('FCT', 'EHPC') GROUP BY period, cluster
+"""
+
+FUNDED_JOB_COUNTS_SQL = ENRICHED_JOBS_SQL + """
+SELECT period, cluster, count(*) AS jobs
+FROM jobs WHERE agency IN ('FCT', 'EHPC') GROUP BY period, cluster
+"""
+
+AGENCY_JOB_COUNTS_SQL = ENRICHED_JOBS_SQL + """
+SELECT agency, cluster, count(*) AS jobs FROM jobs GROUP BY agency, cluster
+"""
+
+AGENCY_HOURS_SQL = ENRICHED_JOBS_SQL + """
+SELECT agency, cluster, coalesce(sum(billed_seconds), 0) / 3600.0 AS hours
+FROM jobs GROUP BY agency, cluster
+"""

@@ -147,3 +147,30 @@ def approx_elapsed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.approx_distinct_users(enriched_jobs(spark, data_dir))
+
+
+def funded_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed hours per period and cluster without LOCAL jobs."""
+    return usage.funded_hours(enriched_jobs(spark, data_dir))
+
+
+def funded_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per period and cluster without LOCAL jobs."""
+    return usage.funded_job_counts(enriched_jobs(spark, data_dir))
+
+
+def agency_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per agency and cluster over the whole year, every agency."""
+    return usage.agency_job_counts(enriched_jobs(spark, data_dir), agency=None)
+
+
+def agency_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed hours per agency and cluster over the whole year, every agency."""
+    return usage.agency_hours(enriched_jobs(spark, data_dir), agency=None)
+
+
+def report_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 70 report macros of every request, without writing files."""
+    return report.report_macros(enriched_jobs(spark, data_dir),
+                                read_report_requests(spark, data_dir)).select(
+        "request_id", "name", "value")

@@ -67,3 +67,32 @@ def run_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_manifest_audit(read_run_manifest(spark, data_dir),
                                    read_event_log_lines(spark, data_dir),
                                    read_driver_log_lines(spark, data_dir))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.stage_counts(read_event_log_lines(spark, data_dir))
+
+
+def task_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.task_totals(read_event_log_lines(spark, data_dir))
+
+
+def task_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.task_span(read_event_log_lines(spark, data_dir))
+
+
+def shuffle_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle megabytes read per run (local + remote)."""
+    return events.shuffle_read(read_event_log_lines(spark, data_dir))
+
+
+def shuffle_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle megabytes written per run."""
+    return events.shuffle_write(read_event_log_lines(spark, data_dir))
+
+
+def attach_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed run with event-log lines: its metrics and wall clock."""
+    return runs.attach_run_times(events.run_metrics(read_event_log_lines(spark, data_dir)),
+                                 read_run_manifest(spark, data_dir),
+                                 runs.read_run_times(read_driver_log_lines(spark, data_dir)))
