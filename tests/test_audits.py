@@ -34,7 +34,7 @@ def test_quarantine_matches_brute_force(spark):
     jobs = job_rows(df).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     got = collections.Counter(
         (tuple(r[c] for c in ROW_COLUMNS), r.reason)
-        for r in quarantine_reasons(jobs, "row_id").collect())
+        for r in quarantine_reasons(jobs, ("row_id",)).collect())
     expected = collections.Counter()
     seen = collections.Counter()
     months = {"Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Ago", "Aug", "Sep", "Oct", "Nov", "Dec"}

@@ -28,16 +28,22 @@ QUARANTINE_REASONS = ("unknown_period", "missing_elapsed", "missing_partition",
 
 def duplicate_job_ids(jobs: DataFrame) -> DataFrame:
     """Job ids found in two or more rows: how many rows, files and periods,
-    and whether all copies are equal in the 17 accounting columns."""
+    and whether all copies are equal in the 17 accounting columns.
+
+    Ids are counted first (one long per row, reduced inside each task), so
+    only rows of repeated ids reach the exact row comparison; most ids occur
+    once and never travel with their full row."""
+    with_id = jobs.filter(F.col("JobIDRaw").isNotNull())
+    repeated = (with_id.groupBy("JobIDRaw").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= 2).select("JobIDRaw"))
     row = F.struct(*[F.col(c) for c in ACCOUNTING_COLUMNS])
-    per_file = (jobs.filter(F.col("JobIDRaw").isNotNull())
+    per_file = (with_id.join(repeated, "JobIDRaw", "left_semi")
                 .groupBy("JobIDRaw", "source_file", "period")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("lo"), F.max(row).alias("hi")))
     return (per_file.groupBy("JobIDRaw")
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"),
                  F.countDistinct("period").alias("periods"),
                  F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-            .filter(F.col("rows") >= 2)
             .select("JobIDRaw", "rows", "files", "periods",
                     F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
@@ -70,24 +76,36 @@ def first_failed_check(policy: SitePolicy = DEFAULT_POLICY) -> Column:
             .when(negative, F.lit("negative_value")))
 
 
-def quarantine_reasons(jobs: DataFrame, row_id: str = "row_id",
+def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
                        policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """Job rows with ``reason``: the first failing check, or 'repeated_row'
     for all but one of each group of equal rows, or NULL for clean rows.
 
-    ``row_id`` must be a stable, unique id per row (a materialised column).
-    One keeper per group of equal rows is chosen by a grouped ``min`` (copies
-    collapse inside each task first); rows then look their id up in the
-    keeper list, an equi-join on a unique key, so no group of copies is ever
-    gathered in one place."""
+    ``row_id`` names columns that identify a row stably and uniquely (a
+    materialised id, or a Parquet file path and row index).
+
+    Rows whose 64-bit hash of the 18 columns occurs once are unique and stay
+    where they are; only rows sharing a hash (copies, and the rare collision)
+    are compared exactly. Among those, one keeper per group of equal rows is
+    chosen by a grouped ``min`` (copies collapse inside each task first), and
+    rows look their id up in the keeper list, so no group of copies is ever
+    gathered in one task."""
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
     checked = jobs.withColumn("reason", first_failed_check(policy))
-    keepers = (checked.filter(F.col("reason").isNull())
-               .groupBy(*ROW_COLUMNS).agg(F.min(row_id).alias(row_id))
-               .select(row_id, F.lit(True).alias("_keeper")))
-    flagged = checked.join(keepers, row_id, "left")
-    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.col("_keeper").isNull(), F.lit("repeated_row")))
-    return flagged.withColumn("reason", reason).drop("_keeper")
+    row_hash = F.when(F.col("reason").isNull(), F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]))
+    hashed = checked.withColumn("_hash", row_hash)
+    shared = (hashed.filter(F.col("_hash").isNotNull())
+              .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select("_hash"))
+    candidates = hashed.join(shared, "_hash", "left_semi")
+    keepers = (candidates.groupBy(*ROW_COLUMNS)
+               .agg(F.min(F.struct(*[F.col(c) for c in ids])).alias("_k"))
+               .select(*[F.col("_k")[c].alias(c) for c in ids], F.lit(True).alias("_keeper")))
+    marked = (candidates.join(keepers, ids, "left")
+              .withColumn("reason", F.when(F.col("_keeper").isNull(), F.lit("repeated_row")))
+              .drop("_keeper", "_hash"))
+    rest = hashed.join(shared, "_hash", "left_anti").drop("_hash")
+    return rest.unionByName(marked)
 
 
 # --- reference SQL -----------------------------------------------------------

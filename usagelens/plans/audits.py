@@ -46,12 +46,15 @@ def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split job rows into clean rows and quarantined rows with a reason,
     written as two tables; returns the quarantined table.
 
-    Row ids are assigned once and materialised by a reliable checkpoint, so
-    a lost executor recomputes from the same ids rather than new ones."""
+    Each row is identified by its Parquet file and row index, which a
+    recomputation after a lost executor reads back identically."""
     columns = list(audits.ROW_COLUMNS)
-    rows = job_rows(read_job_records(spark, data_dir)).select(*columns, "period")
-    with_ids = rows.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    classified = audits.quarantine_reasons(with_ids, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
+    records = read_job_records(spark, data_dir).select(
+        "*", F.col("_metadata.file_path").alias("row_file"),
+        F.col("_metadata.row_index").alias("row_index"))
+    rows = job_rows(records).select(*columns, "period", "row_file", "row_index")
+    classified = audits.quarantine_reasons(rows, ("row_file", "row_index")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         clean_path = table_path(spark, "clean_job_records")
         quarantine_path = table_path(spark, "quarantined_job_records")
