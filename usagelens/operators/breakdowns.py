@@ -157,7 +157,10 @@ def largest_jobs(jobs: DataFrame, k: int = 20) -> DataFrame:
     top_values = (candidates.select("billed_seconds").distinct()
                   .orderBy(F.desc("billed_seconds")).limit(k))
     floor = top_values.agg(F.min("billed_seconds")).scalar()
-    survivors = candidates.filter(F.col("billed_seconds") >= floor).dropDuplicates(list(ROW_COLUMNS))
+    # cluster and billed_seconds follow from the 18 row columns, so a plain
+    # distinct over all of them de-duplicates rows with a hash aggregate.
+    survivors = (candidates.filter(F.col("billed_seconds") >= floor)
+                 .select(*ROW_COLUMNS, "cluster", "billed_seconds").distinct())
     tie_breakers = [c for c in ROW_COLUMNS if c not in ("JobIDRaw", "source_file", "JobID")]
     order = Window.orderBy(F.desc("billed_seconds"), "JobIDRaw", "source_file", "JobID",
                            *tie_breakers)

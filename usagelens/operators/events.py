@@ -194,13 +194,12 @@ def event_log_quarantine(lines: DataFrame) -> DataFrame:
     last line (highest line_no) is bad, as in a log cut off while written."""
     parsed = parse_event_lines(lines)
     usable = _usable(parsed)
-    last = F.max(F.struct(F.col("line_no"), (~usable).alias("bad")))
+    last_bad = F.max_by(~usable, F.col("line_no"))
     return (parsed.groupBy("log_path")
-            .agg(F.first("run_id").alias("run_id"),
-                 F.count(F.lit(1)).alias("lines"),
+            .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(usable, 1)).alias("events"),
-                 last["bad"].alias("truncated"))
-            .select("log_path", "run_id", "lines", "events",
+                 last_bad.alias("truncated"))
+            .select("log_path", run_id_of("log_path").alias("run_id"), "lines", "events",
                     (F.col("lines") - F.col("events")).alias("bad_lines"), "truncated"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Window
 
 from usagelens.functions.jobs import classify_agency, month_token
 from usagelens.operators.jobs import ENRICHED_JOBS_SQL, funded, hours_of
+from usagelens.operators.sizing import broadcast_if_small
 from usagelens.policy import DEFAULT_POLICY, MONTH_NAMES, WINDOW_TAGS, WINDOWS, SitePolicy
 
 # Report measures: (column, macro measure name, kind), in report order.
@@ -218,8 +219,10 @@ def account_usage_report(jobs: DataFrame, requests: DataFrame,
                  .agg(F.count(F.lit(1)).alias("jobs"),
                       F.count(F.when(F.col("outcome") == "COMPLETED", 1)).alias("completed_jobs"),
                       F.sum("billed_seconds").alias("seconds")))
-    windows = report_windows(requests).select("request_id", "window", "month_no")
-    return (windows.join(per_month, "month_no")
+    # Only 12 month keys: the window list is broadcast (after a size check) so
+    # the join never hashes all accounts of a month into one task.
+    windows = broadcast_if_small(report_windows(requests).select("request_id", "window", "month_no"))
+    return (per_month.join(windows, "month_no")
             .groupBy("request_id", "window", "Account", "cluster")
             .agg(F.sum("jobs").cast("bigint").alias("jobs"),
                  F.sum("completed_jobs").cast("bigint").alias("completed_jobs"),

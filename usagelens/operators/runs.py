@@ -9,7 +9,7 @@ and any number of runs per configuration is summarised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.events import run_id_of
@@ -28,8 +28,9 @@ def read_run_times(driver_lines: DataFrame) -> DataFrame:
     number parses; NULL for logs without one."""
     value = F.regexp_extract("line", METRICS_LINE, 1).try_cast("double")
     valid = F.col("line").rlike(METRICS_LINE) & value.isNotNull()
-    latest = F.max(F.when(valid, F.struct(F.col("line_no"), value.alias("wall_s"))))
-    return driver_lines.groupBy("log_file").agg(latest["wall_s"].alias("wall_s"))
+    # max_by keeps a fixed-width buffer, so the aggregate stays hash-based.
+    latest = F.max_by(F.when(valid, value), F.when(valid, F.col("line_no")))
+    return driver_lines.groupBy("log_file").agg(latest.alias("wall_s"))
 
 
 def attach_run_times(metrics: DataFrame, manifest: DataFrame, times: DataFrame) -> DataFrame:
@@ -84,47 +85,50 @@ def run_statistics(runs: DataFrame, by: str = "config", measures=RUN_MEASURES) -
 
 def config_speedup(runs: DataFrame, baseline: str = "baseline") -> DataFrame:
     """Mean wall clock of each configuration and its speed-up over the
-    baseline configuration's mean."""
+    baseline configuration's mean.
+
+    The baseline mean is read with a window over the per-configuration rows
+    (one row per configuration, however many runs), so the run metrics
+    underneath are computed once rather than once more for the baseline."""
     per_config = (runs.groupBy("config")
                   .agg(F.count("wall_clock_s").alias("runs"),
                        F.avg("wall_clock_s").alias("mean_wall_s")))
-    # At most one row (config is the grouping key), so broadcasting it is safe.
-    reference = (per_config.filter(F.col("config") == baseline)
-                 .select(F.lit(baseline).alias("_ref"),
-                         F.col("mean_wall_s").alias("_baseline_mean")))
-    joined = (per_config.withColumn("_ref", F.lit(baseline))
-              .join(F.broadcast(reference), "_ref", "left"))
-    return joined.select("config", "runs", "mean_wall_s",
-                         (F.col("_baseline_mean") / F.col("mean_wall_s")).alias("speedup"))
+    baseline_mean = F.max(F.when(F.col("config") == baseline, F.col("mean_wall_s"))) \
+        .over(Window.partitionBy())
+    return per_config.select("config", "runs", "mean_wall_s",
+                             (baseline_mean / F.col("mean_wall_s")).alias("speedup"))
 
 
 def run_manifest_audit(manifest: DataFrame, event_lines: DataFrame,
                        driver_lines: DataFrame) -> DataFrame:
     """Runs the manifest and the logs disagree on, one row per run and
     problem: no_event_log, no_driver_log, not_in_manifest, listed_twice,
-    several_configs."""
+    several_configs.
+
+    Every check is a column of one row per run, built from one scan of each
+    table, and the failing checks are exploded into rows."""
     logged = (event_lines.select("log_path").distinct()
-              .select(run_id_of("log_path").alias("run_id")).distinct())
-    driver_logs = driver_lines.select(F.col("log_file").alias("driver_log")).distinct()
-    listed = manifest.select("run_id").distinct()
-
-    def kind(df: DataFrame, name: str) -> DataFrame:
-        return df.select("run_id", F.lit(name).alias("kind"))
-
-    problems = [
-        kind(listed.join(logged, "run_id", "left_anti"), "no_event_log"),
-        kind(manifest.select("run_id", "driver_log")
-             .join(driver_logs, "driver_log", "left_anti"), "no_driver_log"),
-        kind(logged.join(listed, "run_id", "left_anti"), "not_in_manifest"),
-        kind(manifest.groupBy("config", "run_id", "driver_log").count()
-             .filter(F.col("count") > 1), "listed_twice"),
-        kind(manifest.groupBy("run_id").agg(F.countDistinct("config").alias("n"))
-             .filter(F.col("n") > 1), "several_configs"),
-    ]
-    out = problems[0]
-    for p in problems[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+              .select(run_id_of("log_path").alias("run_id")).distinct()
+              .withColumn("_logged", F.lit(True)))
+    driver_logs = (driver_lines.select(F.col("log_file").alias("driver_log")).distinct()
+                   .withColumn("_has_driver_log", F.lit(True)))
+    entries = (manifest.groupBy("config", "run_id", "driver_log")
+               .agg(F.count(F.lit(1)).alias("copies"))
+               .join(driver_logs, "driver_log", "left"))
+    listed = (entries.groupBy("run_id")
+              .agg(F.max("copies").alias("max_copies"),
+                   F.countDistinct("config").alias("configs"),
+                   F.count(F.when(F.col("_has_driver_log").isNull(), 1)).alias("missing_driver_logs"))
+              .withColumn("_listed", F.lit(True)))
+    runs = listed.join(logged, "run_id", "full_outer")
+    checks = F.array_compact(F.array(
+        F.when(F.col("_listed") & F.col("_logged").isNull(), F.lit("no_event_log")),
+        F.when(F.col("missing_driver_logs") > 0, F.lit("no_driver_log")),
+        F.when(F.col("_listed").isNull(), F.lit("not_in_manifest")),
+        F.when(F.col("max_copies") > 1, F.lit("listed_twice")),
+        F.when(F.col("configs") > 1, F.lit("several_configs")),
+    ))
+    return runs.select("run_id", F.explode(checks).alias("kind"))
 
 
 # --- reference SQL -----------------------------------------------------------
