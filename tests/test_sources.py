@@ -117,3 +117,22 @@ def test_macro_line_parsing(spark):
     got = {r.name: (r.value, r.line_no) for r in parse_macro_lines(lines).collect()}
     assert got == {"armJobs": ("4", 3), "hoursYear": ("{\\inteval{\\ndaysYear * 24}}", 4),
                    "ArmJobs": ("9", 6)}
+
+
+def test_relative_source_paths(spark, exports):
+    files = {r.source_file for r in read_jobs_dir(spark, exports, relative=True)
+             .select("source_file").distinct().collect()}
+    assert "archive/jobs_Jul.txt" in files and "jobs_Feb.csv" in files
+    assert not any(f.startswith(("file:", "/")) for f in files)
+
+
+def test_report_job_from_export_files(spark, exports, scratch):
+    from fixtures import requests_frame
+    from usagelens.plans.reports import usage_report_from_exports
+    requests = requests_frame(spark, [(1, 2025, 4, None)])
+    out = os.path.join(scratch, "report")
+    macros = {r.name: r.value for r in usage_report_from_exports(spark, exports, requests, out).collect()}
+    assert len(macros) == 70
+    assert macros["gpuusedhoursTrimester"] == "16.75" and macros["armCompletedJobsYear"] == "3"
+    assert macros["reportPeriodTrimester"] == "01/02/2025 - 30/04/2025"
+    assert macros["amdusedhours"] == "0.0" and macros["reportMonth"] == "April"

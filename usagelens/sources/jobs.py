@@ -8,7 +8,9 @@ the columns in another order is an error rather than silently misread.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,27 +45,39 @@ def read_jobs(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     return _reader(spark, infer).csv(path)
 
 
-def with_period(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+def _relative_path(path, root: str | None):
+    """``path`` with the scheme, authority and ``root`` prefix removed."""
+    if root is None:
+        return path
+    root_path = urlparse(root).path.rstrip("/")
+    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(root_path) + "/"
+    return F.regexp_replace(path, prefix, "")
+
+
+def with_period(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY,
+                relative_to: str | None = None) -> DataFrame:
     """Tag rows of a file scan with ``source_file``, ``period`` and ``month_no``
     taken from the file name. Uses the scan's ``_metadata`` column, which
-    (unlike ``input_file_name()``) keeps file pruning on month filters."""
+    (unlike ``input_file_name()``) keeps file pruning on month filters.
+    ``source_file`` is the full path, or the path below ``relative_to``."""
     path = F.col("_metadata.file_path")
     return jobs.select(
         *ACCOUNTING_COLUMNS,
-        path.alias("source_file"),
+        _relative_path(path, relative_to).alias("source_file"),
         period_of(path).alias("period"),
         month_number(period_of(path), policy).alias("month_no"),
     )
 
 
 def read_jobs_dir(spark: SparkSession, root: str, prefix: str = "jobs",
-                  policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+                  policy: SitePolicy = DEFAULT_POLICY, relative: bool = False) -> DataFrame:
     """Every export under ``root`` whose file name starts with ``prefix``, in
     any subfolder and with any extension, in one parallel scan; each file is
-    read once, at its own path."""
+    read once, at its own path. With ``relative=True``, ``source_file`` is
+    the path below ``root`` (as in ``2025/jobs_Mar.txt``)."""
     scan = (_reader(spark).option("recursiveFileLookup", True)
             .option("pathGlobFilter", f"{prefix}*").csv(root))
-    return with_period(scan, policy)
+    return with_period(scan, policy, root if relative else None)
 
 
 def read_jobs_glob(spark: SparkSession, pattern: str,
