@@ -52,3 +52,13 @@ def test_january_windows_are_equal(spark):
 
 def _token(m):
     return ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dec"][m - 1]
+
+
+def test_default_request_is_the_previous_month(spark):
+    from usagelens.operators.report import default_request
+    jan = default_request(spark, today=D(2026, 1, 9)).first()
+    assert (jan.year, jan.month, jan.start) == (2025, 12, None)
+    may = default_request(spark, today=D(2025, 5, 31)).first()
+    assert (may.year, may.month) == (2025, 4)
+    given = default_request(spark, today=D(2025, 5, 31), month=2, year=2024).first()
+    assert (given.year, given.month) == (2024, 2)

@@ -136,3 +136,11 @@ def test_report_job_from_export_files(spark, exports, scratch):
     assert macros["gpuusedhoursTrimester"] == "16.75" and macros["armCompletedJobsYear"] == "3"
     assert macros["reportPeriodTrimester"] == "01/02/2025 - 30/04/2025"
     assert macros["amdusedhours"] == "0.0" and macros["reportMonth"] == "April"
+
+
+def test_compare_values_between_versions(spark):
+    from usagelens.operators.macros import compare_values
+    old = spark.createDataFrame([("a", "1.0"), ("b", "x"), ("c", "5"), (None, "7")], "name string, value string")
+    new = spark.createDataFrame([("a", "1.0000001"), ("b", "y"), ("d", "5"), (None, "7")], "name string, value string")
+    got = sorted(tuple(r) for r in compare_values(old, new, "name").collect())
+    assert got == [("b", "x", "y"), ("c", "5", None), ("d", None, "5")]

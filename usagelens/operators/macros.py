@@ -42,11 +42,33 @@ def values_differ(reference: Column, other: Column) -> Column:
     """True when exactly one side is absent, when both parse as numbers and
     differ by more than 1e-6 x max(1, |reference|), or else when the texts
     differ."""
+    return _differ(reference, other, RELATIVE_TOLERANCE)
+
+
+def compare_values(left: DataFrame, right: DataFrame, keys, value: str = "value",
+                   tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
+    """Rows of two versions of a keyed table whose ``value`` differs: present
+    on one side only, numbers further apart than ``tolerance`` x max(1,
+    |left|), or different text. NULL keys match each other."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    a = left.select(*keys, F.col(value).alias("left_value"))
+    b = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(value).alias("right_value"))
+    on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    both = a.join(b, cond, "full_outer")
+    key_cols = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys]
+    differ = _differ(F.col("left_value"), F.col("right_value"), tolerance)
+    return both.filter(differ).select(*key_cols, "left_value", "right_value")
+
+
+def _differ(reference: Column, other: Column, tolerance: float) -> Column:
     ref_num, other_num = reference.try_cast("double"), other.try_cast("double")
     both_numbers = ref_num.isNotNull() & other_num.isNotNull()
     scale = F.greatest(F.lit(1.0), F.abs(ref_num))
     return (F.when(reference.isNull() | other.isNull(), reference.isNull() != other.isNull())
-            .when(both_numbers, F.abs(ref_num - other_num) > F.lit(RELATIVE_TOLERANCE) * scale)
+            .when(both_numbers, F.abs(ref_num - other_num) > F.lit(tolerance) * scale)
             .otherwise(reference != other))
 
 

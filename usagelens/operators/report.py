@@ -14,6 +14,8 @@ every window and cluster gets a row, with zeros where no job ran.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -47,6 +49,20 @@ def _clusters_array(policy: SitePolicy) -> Column:
 
 # --- windows and calendar --------------------------------------------------------
 
+def default_request(spark, today=None, month: int | None = None, year: int | None = None,
+                    start=None, request_id: int = 1) -> DataFrame:
+    """A one-row request table with the report defaults filled in: the month
+    before ``today`` (January reports on December of the year before), that
+    month's year, and a year window starting on 1 January."""
+    today = today or datetime.date.today()
+    previous = (today.replace(day=1) - datetime.timedelta(days=1))
+    month = month or previous.month
+    year = year or (previous.year if month == previous.month else today.year)
+    return spark.createDataFrame([(request_id, year, month, start)],
+                                 "request_id bigint, year int, month int, start date")
+
+
+
 def report_windows(requests: DataFrame) -> DataFrame:
     """Months covered by each window of each requested report:
     month {m}; trimester max(1, m-2)..m; year 1..m."""
