@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fixtures import HAND_EXPECTED, hand_records, requests_frame
 from usagelens.functions.jobs import (
-    duration_seconds, legacy_units, month_number, normalize_state, period_of, size_band,
+    base_name, duration_seconds, legacy_units, month_number, normalize_state, period_of, size_band,
 )
 from usagelens.operators.jobs import enriched_job_rows, job_rows
 from usagelens.operators.report import usage_report
@@ -70,6 +70,18 @@ def test_period_from_file_names(spark):
     assert got == ["Jan", "Jan", "Mar_b", "Feb", None, "Feb", ""]
 
 
+def test_file_name_rules_on_odd_paths(spark):
+    """Base name and period on paths with dots before the '_', trailing
+    slashes, empty names and line breaks."""
+    cases = [("a.b_c.txt", "a.b_c.txt", "c"), ("x/y/", "", None), ("nodir", "nodir", None),
+             ("a/b_", "b_", ""), ("a/b_.", "b_.", ""), ("d/e_f", "e_f", "f"),
+             ("", "", None), ("/", "", None), ("a//b_c", "b_c", "c"),
+             ("r\n_x.y", "r\n_x.y", "x"), ("a/j_o_b.s.t", "j_o_b.s.t", "o_b")]
+    df = spark.createDataFrame([(p,) for p, _, _ in cases] + [(None,)], "p string")
+    got = [tuple(r) for r in df.select(base_name("p"), period_of("p")).collect()]
+    assert got == [(n, t) for _, n, t in cases] + [(None, None)]
+
+
 def test_only_job_exports_are_job_rows(spark):
     from fixtures import job_record
     from usagelens.sources.tables import JOB_RECORDS_SCHEMA

@@ -25,15 +25,19 @@ def _col(c: Column | str) -> Column:
 
 
 def base_name(path: Column | str) -> Column:
-    """Text after the last '/' of a path."""
-    return F.regexp_extract(_col(path), r"[^/]*$", 0)
+    """Text after the last '/' of a path.
+
+    File-name rules run on every row, so they use plain string search
+    (``substring_index``, ``instr``) rather than regular expressions."""
+    return F.substring_index(_col(path), "/", -1)
 
 
 def period_of(path: Column | str) -> Column:
     """Period token of an export file: base name text after the first '_' up
     to the next '.'; NULL when the base name has no '_'."""
     name = base_name(path)
-    return F.when(name.contains("_"), F.regexp_extract(name, r"^[^_]*_([^.]*)", 1))
+    after = name.substr(F.instr(name, "_") + 1, F.length(name))
+    return F.when(name.contains("_"), F.substring_index(after, ".", 1))
 
 
 def is_job_file(path: Column | str, prefix: str = "jobs") -> Column:
