@@ -94,18 +94,22 @@ def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
     checked = jobs.withColumn("reason", first_failed_check(policy))
     row_hash = F.when(F.col("reason").isNull(), F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]))
     hashed = checked.withColumn("_hash", row_hash)
+    # Hashes seen more than once: one 8-byte key per row is shuffled, reduced
+    # inside each task first. Adaptive execution broadcasts this list at run
+    # time when it is small (few copies), so no job row is shuffled for it.
     shared = (hashed.filter(F.col("_hash").isNotNull())
               .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).select("_hash"))
-    candidates = hashed.join(shared, "_hash", "left_semi")
+              .filter(F.col("_n") > 1).select("_hash", F.lit(True).alias("_shared")))
+    flagged = hashed.join(shared, "_hash", "left")
+    candidates = flagged.filter(F.col("_shared"))
     keepers = (candidates.groupBy(*ROW_COLUMNS)
                .agg(F.min(F.struct(*[F.col(c) for c in ids])).alias("_k"))
                .select(*[F.col("_k")[c].alias(c) for c in ids], F.lit(True).alias("_keeper")))
     marked = (candidates.join(keepers, ids, "left")
               .withColumn("reason", F.when(F.col("_keeper").isNull(), F.lit("repeated_row")))
-              .drop("_keeper", "_hash"))
-    rest = hashed.join(shared, "_hash", "left_anti").drop("_hash")
-    return rest.unionByName(marked)
+              .drop("_keeper"))
+    rest = flagged.filter(F.col("_shared").isNull())
+    return rest.unionByName(marked).drop("_hash", "_shared")
 
 
 # --- reference SQL -----------------------------------------------------------

@@ -3,13 +3,13 @@ table: the enriched job table, duplicate ids, file audit and quarantine."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelens.operators import audits
 from usagelens.operators.jobs import enriched_job_rows, job_rows
-from usagelens.sources.tables import read_job_records
+from usagelens.sources.tables import JOB_RECORDS_SCHEMA, read_job_records
 from usagelens.workspace import table_path
 
 ENRICHED_COLUMNS = ("JobID", "JobIDRaw", "source_file", "period", "estate", "outcome",
@@ -43,25 +43,44 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split job rows into clean rows and quarantined rows with a reason,
-    written as two tables; returns the quarantined table.
-
-    Each row is identified by its Parquet file and row index, which a
-    recomputation after a lost executor reads back identically."""
+    """Split job rows into clean rows and quarantined rows with a reason, and
+    return the quarantined rows.
+
+    Both kinds go to one table written in one pass, partitioned by
+    ``quarantined``: its ``quarantined=false`` folder is the clean table
+    reports can read, ``quarantined=true`` holds the rows set aside. Each row
+    is identified by its Parquet file and row index, which a recomputation
+    after a lost executor reads back identically."""
     columns = list(audits.ROW_COLUMNS)
     records = read_job_records(spark, data_dir).select(
         "*", F.col("_metadata.file_path").alias("row_file"),
         F.col("_metadata.row_index").alias("row_index"))
     rows = job_rows(records).select(*columns, "period", "row_file", "row_index")
-    classified = audits.quarantine_reasons(rows, ("row_file", "row_index")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean_path = table_path(spark, "clean_job_records")
-        quarantine_path = table_path(spark, "quarantined_job_records")
-        (classified.filter(F.col("reason").isNull()).select(*columns)
-         .write.mode("overwrite").parquet(clean_path))
-        (classified.filter(F.col("reason").isNotNull()).select(*columns, "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(quarantine_path)
+    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"))
+    path = table_path(spark, "job_record_quality")
+    (classified.select(*columns, "reason", F.col("reason").isNotNull().alias("quarantined"))
+     .write.mode("overwrite").partitionBy("quarantined").parquet(path))
+    return read_quarantined(spark, path)
+
+
+# The written quality table: job rows, their reason, and the partition flag.
+QUALITY_SCHEMA = T.StructType(JOB_RECORDS_SCHEMA.fields + [
+    T.StructField("reason", T.StringType(), True),
+    T.StructField("quarantined", T.BooleanType(), True)])
+
+
+def read_quality(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
+    """One half of the quality table; the filter on the partition flag
+    reads only that half's folder, and an empty half reads as no rows."""
+    return (spark.read.schema(QUALITY_SCHEMA).parquet(path)
+            .filter(F.col("quarantined") == F.lit(quarantined)))
+
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Rows set aside by ``quarantine_job_records``, with their reason."""
+    return read_quality(spark, path, True).select(*audits.ROW_COLUMNS, "reason")
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that passed every check of ``quarantine_job_records``."""
+    return read_quality(spark, path, False).select(*audits.ROW_COLUMNS)
