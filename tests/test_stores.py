@@ -67,3 +67,24 @@ def test_upsert_replaces_a_runs_row(spark, scratch):
     got = {r.run_id: r for r in read_run_metrics_store(spark, store).collect()}
     assert (got["app-1"].stages_submitted, got["app-1"].total_tasks) == (2, 3)
     assert got["app-2"].total_tasks == 7 and len(got) == 2
+
+
+def test_run_store_keeps_a_fixed_number_of_buckets(spark, scratch):
+    """Many runs share few bucket folders; upserts across buckets replace
+    exactly the delivered runs."""
+    from usagelens.plans.stores import upsert_run_rows
+    submitted = '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Number of Tasks":%d}}'
+    lines = spark.createDataFrame(
+        [(f"spark-events/app-{i}", 1, submitted % i) for i in range(1, 21)],
+        SCHEMAS["event_log_lines"])
+    store = os.path.join(scratch, "runs")
+    upsert_run_rows(run_metrics(lines), store, buckets=4)
+    folders = [d for d in os.listdir(store) if d.startswith("run_bucket=")]
+    assert 1 <= len(folders) <= 4
+    again = spark.createDataFrame(
+        [(f"spark-events/app-{i}", 1, submitted % (100 + i)) for i in (3, 17)],
+        SCHEMAS["event_log_lines"])
+    upsert_run_rows(run_metrics(again), store, buckets=4)
+    got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
+    assert got == {f"app-{i}": (100 + i if i in (3, 17) else i) for i in range(1, 21)}
+    assert not os.listdir(store + "_staging")

@@ -6,10 +6,17 @@ keys it delivers, with dynamic partition overwrite. Re-delivering a key
 replaces its earlier contribution; delivering the same data twice leaves
 the store unchanged. Partition folders are named by a hash of the key, so
 any text is a safe key.
+
+The summary store has one partition per delivered export file (a few per
+month). The run store would need one per run, which at millions of runs is
+millions of tiny folders, so runs are hashed into a fixed number of buckets
+and an upsert rewrites only the buckets its runs fall in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +24,7 @@ from pyspark.sql import types as T
 from usagelens.operators.events import run_metrics
 from usagelens.operators.jobs import enrich_jobs, job_rows
 from usagelens.sources.tables import read_event_log_lines, read_job_records
-from usagelens.workspace import fresh_path
+from usagelens.workspace import fresh_path, path_exists, remove_staging
 
 SUMMARY_KEYS = ("period", "month_no", "agency", "cluster", "outcome")
 
@@ -35,9 +42,13 @@ RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("shuffle_read_mb", T.DoubleType()),
     T.StructField("shuffle_read_legacy_mb", T.DoubleType()),
     T.StructField("shuffle_write_mb", T.DoubleType()), T.StructField("task_span_s", T.DoubleType()),
-    T.StructField("run_key", T.StringType()),
+    T.StructField("run_bucket", T.IntegerType()),
 ])
 
+# Buckets of the run store: enough to keep each upsert's rewrite small,
+# few enough that folders never number more than this.
+RUN_BUCKETS = 256
+
 
 def _key(column: str):
     return F.sha2(F.col(column), 256)
@@ -93,10 +104,36 @@ def merge_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- run metrics store -----------------------------------------------------------
 
-def upsert_run_rows(metrics: DataFrame, store: str) -> None:
+def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS) -> None:
     """Upsert per-run rows (``run_metrics`` shape) into the store keyed by
-    run_id: a run's row is replaced, other runs are untouched."""
-    _overwrite_partitions(metrics.withColumn("run_key", _key("run_id")), store, "run_key")
+    run_id: a delivered run's row replaces its stored one, other runs are
+    untouched.
+
+    Runs live in ``buckets`` partitions by a hash of run_id. The delivered
+    rows are written once to a staging folder (so they are computed once);
+    the stored rows of the buckets they touch, minus the replaced runs, are
+    added, and those buckets alone are then swapped into the store by
+    dynamic partition overwrite. Staging is needed because Spark cannot
+    overwrite a folder it is reading."""
+    spark = metrics.sparkSession
+    staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
+    (metrics.withColumn("run_bucket", bucket)
+     .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{staging}/delivered"))
+    delivered = spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/delivered")
+    merged = delivered
+    if path_exists(spark, store):
+        touched = delivered.select("run_bucket").distinct()
+        kept = (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
+                .join(touched, "run_bucket", "left_semi")
+                .join(delivered.select("run_id"), "run_id", "left_anti"))
+        merged = kept.unionByName(delivered)
+    # One task per bucket, so every bucket is rewritten as a single file.
+    (merged.repartition("run_bucket").write.mode("overwrite")
+     .partitionBy("run_bucket").parquet(f"{staging}/merged"))
+    _overwrite_partitions(spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/merged"),
+                          store, "run_bucket")
+    remove_staging(spark, staging)
 
 
 def upsert_run_metrics(lines: DataFrame, store: str) -> None:
@@ -107,7 +144,7 @@ def upsert_run_metrics(lines: DataFrame, store: str) -> None:
 
 def read_run_metrics_store(spark: SparkSession, store: str) -> DataFrame:
     return (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
-            .drop("run_key"))
+            .drop("run_bucket"))
 
 
 def upsert_run_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

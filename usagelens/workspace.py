@@ -31,3 +31,22 @@ def table_path(spark: SparkSession, name: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path for one run of a job (stream checkpoints, stores)."""
     return f"{shared_dir(spark)}/usagelens/{name}/{uuid.uuid4().hex}"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hadoop_path.getFileSystem(conf), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created itself (never an input)."""
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)
