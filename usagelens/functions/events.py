@@ -42,6 +42,15 @@ EVENT_SCHEMA = _struct(
 
 _PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
+# The fields of a task end that place it in its stage. Parsed apart from
+# EVENT_SCHEMA, so a stage id of an unexpected type never hides a task end
+# from the run totals.
+TASK_STAGE_SCHEMA = _struct(
+    ("Event", T.StringType()),
+    ("Stage ID", _L),
+    ("Task Info", _struct(("Launch Time", _L), ("Finish Time", _L))),
+)
+
 
 def run_id_of(path: Column | str) -> Column:
     """Run of an event-log file: X for files inside a folder 'eventlog_v2_X'

@@ -101,6 +101,21 @@ def job_size_distribution(jobs: DataFrame) -> DataFrame:
                         .alias("share_of_hours"))
 
 
+def partition_hours(jobs: DataFrame) -> DataFrame:
+    """Jobs and billed hours per month and partition, with the partition's
+    share of its cluster's billed hours that month: which queues drive each
+    cluster's usage. The share is a window over the aggregated rows."""
+    per_partition = (jobs.filter(F.col("month_no").isNotNull())
+                     .groupBy("month_no", "cluster", "Partition")
+                     .agg(_count().alias("jobs"),
+                          F.coalesce(F.sum("billed_seconds"), F.lit(0)).alias("seconds")))
+    cluster_seconds = F.sum("seconds").over(Window.partitionBy("month_no", "cluster"))
+    return per_partition.select(
+        "month_no", "cluster", "Partition", "jobs", hours_of(F.col("seconds")).alias("hours"),
+        F.when(cluster_seconds != 0, F.col("seconds") / cluster_seconds)
+        .alias("share_of_cluster_hours"))
+
+
 def cpu_efficiency(jobs: DataFrame) -> DataFrame:
     """Per account, CPU time used (TotalCPU) against CPU time allocated
     (CPUTimeRAW) over rows where both are usable."""
@@ -337,3 +352,17 @@ SELECT CAST(rank AS INTEGER) AS rank, JobIDRaw, JobID, source_file, Account, Par
        billed_seconds, billed_seconds / 3600.0 AS billed_hours
 FROM ranked WHERE rank <= 20
 """
+
+PARTITION_HOURS_SQL = ENRICHED_JOBS_SQL + """,
+per AS (
+  SELECT month_no, cluster, Partition, count(*) AS jobs,
+         coalesce(sum(billed_seconds), 0) AS seconds
+  FROM jobs WHERE month_no IS NOT NULL
+  GROUP BY month_no, cluster, Partition
+)
+SELECT month_no, cluster, Partition, jobs, seconds / 3600.0 AS hours,
+       CASE WHEN sum(seconds) OVER (PARTITION BY month_no, cluster) <> 0
+            THEN seconds / sum(seconds) OVER (PARTITION BY month_no, cluster) END
+         AS share_of_cluster_hours
+FROM per
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.events import (
-    METRIC_EVENTS, STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, event_fields,
+    METRIC_EVENTS, STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, TASK_STAGE_SCHEMA, event_fields,
     is_json_object_event, parse_event, run_id_of,
 )
 
@@ -174,6 +174,39 @@ def task_duration_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("q")[1].cast("bigint").alias("p95_ms"), "max_ms"))
 
 
+def stage_task_durations(lines: DataFrame) -> DataFrame:
+    """``(run_id, stage_id, duration_ms)`` of every finished task end whose
+    stage is known. Only lines naming a task end are parsed."""
+    ev = F.from_json(F.col("line"), TASK_STAGE_SCHEMA)
+    launch, finish = ev["Task Info"]["Launch Time"], ev["Task Info"]["Finish Time"]
+    return (lines.filter(might_be([TASK_END]))
+            .select(run_id_of("log_path").alias("run_id"), ev["Event"].alias("event"),
+                    ev["Stage ID"].alias("stage_id"), launch.alias("launch_ms"),
+                    finish.alias("finish_ms"))
+            .filter(_is(TASK_END) & F.col("stage_id").isNotNull()
+                    & F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull()
+                    & (F.col("finish_ms") >= F.col("launch_ms")))
+            .select("run_id", "stage_id",
+                    (F.col("finish_ms") - F.col("launch_ms")).alias("duration_ms")))
+
+
+def stage_skew_report(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run and stage: finished tasks, approximate median task duration
+    (rank error at most tasks / accuracy), the exact longest task, total task
+    time, and the longest task over the median (NULL when the median is 0):
+    a stage whose ratio is far above 1 waits on a few slow or skewed tasks.
+
+    The median comes from a mergeable sketch, so a stage with millions of
+    tasks is reduced inside each task before the shuffle; no stage's
+    durations are ever gathered in one place."""
+    median = F.percentile_approx("duration_ms", 0.5, accuracy)
+    return (stage_task_durations(lines).groupBy("run_id", "stage_id")
+            .agg(F.count(F.lit(1)).alias("tasks"), median.cast("bigint").alias("median_ms"),
+                 F.max("duration_ms").alias("max_ms"), F.sum("duration_ms").alias("total_ms"))
+            .withColumn("skew_ratio", F.when(F.col("median_ms") > 0,
+                                             F.col("max_ms") / F.col("median_ms"))))
+
+
 def _usable(parsed: DataFrame) -> Column:
     # An event needs a string Event field: the narrow parse renders other
     # JSON types as text, so the raw line is checked for a quoted value too.

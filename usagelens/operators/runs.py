@@ -27,7 +27,9 @@ def read_run_times(driver_lines: DataFrame) -> DataFrame:
     """Each driver log's wall-clock seconds from its last METRICS line whose
     number parses; NULL for logs without one."""
     value = F.regexp_extract("line", METRICS_LINE, 1).try_cast("double")
-    valid = F.col("line").rlike(METRICS_LINE) & value.isNotNull()
+    # The substring test comes first, so most lines never reach the regex.
+    valid = (F.col("line").contains("[METRICS]") & F.col("line").rlike(METRICS_LINE)
+             & value.isNotNull())
     # max_by keeps a fixed-width buffer, so the aggregate stays hash-based.
     latest = F.max_by(F.when(valid, value), F.when(valid, F.col("line_no")))
     return driver_lines.groupBy("log_file").agg(latest.alias("wall_s"))

@@ -29,6 +29,12 @@ def task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.task_duration_quantiles(read_event_log_lines(spark, data_dir))
 
 
+def stage_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and stage, task count, median and longest task: finds the
+    stages a run spent waiting on stragglers."""
+    return events.stage_skew_report(read_event_log_lines(spark, data_dir))
+
+
 def event_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, usable and broken lines. The broken lines themselves are
     written aside, with path and line number, as the ``bad_event_lines`` table."""
