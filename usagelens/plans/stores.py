@@ -113,7 +113,8 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     rows are written once to a staging folder (so they are computed once);
     the stored rows of the buckets they touch, minus the replaced runs, are
     added, and those buckets alone are then swapped into the store by
-    dynamic partition overwrite. Staging is needed because Spark cannot
+    dynamic partition overwrite. Untouched buckets are neither read nor
+    written. Staging is needed because Spark cannot
     overwrite a folder it is reading."""
     spark = metrics.sparkSession
     staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
@@ -123,9 +124,12 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     delivered = spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/delivered")
     merged = delivered
     if path_exists(spark, store):
-        touched = delivered.select("run_bucket").distinct()
+        # At most ``buckets`` small ints, so they are taken to the driver and
+        # the store is read with a partition filter: only touched buckets'
+        # folders are opened.
+        touched = [r.run_bucket for r in delivered.select("run_bucket").distinct().collect()]
         kept = (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
-                .join(touched, "run_bucket", "left_semi")
+                .filter(F.col("run_bucket").isin(touched))
                 .join(delivered.select("run_id"), "run_id", "left_anti"))
         merged = kept.unionByName(delivered)
     # One task per bucket, so every bucket is rewritten as a single file.
