@@ -103,12 +103,11 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     """On the odd tables (nulls, repeated rows and keys), the clean and the
     quarantined parts of the written table together hold each job row once,
     and the clean part holds each distinct clean row exactly once."""
-    from usagelens.plans.audits import quarantine_job_records, read_clean
+    from usagelens.plans.audits import quality_path, quarantine_job_records, read_clean
     from usagelens.sources.tables import read_job_records
-    from usagelens.workspace import table_path
     data_dir = f"{data_root}/odd"
     quarantined = quarantine_job_records(spark, data_dir)
-    clean = read_clean(spark, table_path(spark, "job_record_quality"))
+    clean = read_clean(spark, quality_path(spark))
     jobs = job_rows(read_job_records(spark, data_dir)).select(*ROW_COLUMNS)
     key = lambda r: tuple(r[c] for c in ROW_COLUMNS)
     everything = collections.Counter(key(r) for r in jobs.collect())
@@ -119,12 +118,16 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     assert max(clean_rows.values()) == 1
     repeated = quarantined.filter(F.col("reason") == "repeated_row").collect()
     assert all(clean_rows[key(r)] == 1 for r in repeated)
+    # Each status folder is a table a reader can open on its own.
+    folder = quality_path(spark)
+    assert spark.read.parquet(f"{folder}/status=clean").count() == clean.count()
+    assert spark.read.parquet(f"{folder}/status=quarantined").count() == quarantined.count()
 
 
 def test_quarantine_table_without_bad_rows(spark, scratch):
     """A table with no quarantined row still reads both halves."""
     from usagelens.plans.audits import QUALITY_SCHEMA, read_clean, read_quarantined
     spark.createDataFrame([], QUALITY_SCHEMA).write.mode("overwrite").partitionBy(
-        "quarantined").parquet(f"{scratch}/empty")
+        "status").parquet(f"{scratch}/empty")
     assert read_quarantined(spark, f"{scratch}/empty").count() == 0
     assert read_clean(spark, f"{scratch}/empty").count() == 0

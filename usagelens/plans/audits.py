@@ -43,44 +43,56 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split job rows into clean rows and quarantined rows with a reason, and
-    return the quarantined rows.
-
-    Both kinds go to one table written in one pass, partitioned by
-    ``quarantined``: its ``quarantined=false`` folder is the clean table
-    reports can read, ``quarantined=true`` holds the rows set aside. Each row
-    is identified by its Parquet file and row index, which a recomputation
-    after a lost executor reads back identically."""
+    """Split job rows into a clean table and a quarantined table (rows with
+    the reason they were set aside), and return the quarantined table.
+
+    Both tables are written in one pass over the classified rows, as the
+    ``status=clean`` and ``status=quarantined`` folders of
+    ``job_record_quality``: each folder is a table of its own, read with
+    ``read_clean`` and ``read_quarantined``, and together they hold every job
+    row exactly once. Nothing is cached, and no row is classified twice.
+    Each row is identified by its Parquet file and row index, which a
+    recomputation after a lost executor reads back identically."""
     columns = list(audits.ROW_COLUMNS)
     records = read_job_records(spark, data_dir).select(
         "*", F.col("_metadata.file_path").alias("row_file"),
         F.col("_metadata.row_index").alias("row_index"))
     rows = job_rows(records).select(*columns, "period", "row_file", "row_index")
     classified = audits.quarantine_reasons(rows, ("row_file", "row_index"))
-    path = table_path(spark, "job_record_quality")
-    (classified.select(*columns, "reason", F.col("reason").isNotNull().alias("quarantined"))
-     .write.mode("overwrite").partitionBy("quarantined").parquet(path))
+    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
+    path = quality_path(spark)
+    (classified.select(*columns, "reason", status.alias("status"))
+     .write.mode("overwrite").partitionBy("status").parquet(path))
     return read_quarantined(spark, path)
 
 
-# The written quality table: job rows, their reason, and the partition flag.
+# Partition values of the quality table: one table each.
+CLEAN, QUARANTINED = "clean", "quarantined"
+
+# The written quality table: job rows, their reason, and the partition column.
 QUALITY_SCHEMA = T.StructType(JOB_RECORDS_SCHEMA.fields + [
     T.StructField("reason", T.StringType(), True),
-    T.StructField("quarantined", T.BooleanType(), True)])
+    T.StructField("status", T.StringType(), True)])
+
+
+def quality_path(spark: SparkSession) -> str:
+    """Where ``quarantine_job_records`` writes the clean and quarantined tables."""
+    return table_path(spark, "job_record_quality")
 
 
-def read_quality(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
-    """One half of the quality table; the filter on the partition flag
-    reads only that half's folder, and an empty half reads as no rows."""
+def read_quality(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """The ``status`` table of the quality folder; the filter on the
+    partition column opens only that table's folder, and a table with no rows
+    (no folder written) reads as empty."""
     return (spark.read.schema(QUALITY_SCHEMA).parquet(path)
-            .filter(F.col("quarantined") == F.lit(quarantined)))
+            .filter(F.col("status") == F.lit(status)))
 
 
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     """Rows set aside by ``quarantine_job_records``, with their reason."""
-    return read_quality(spark, path, True).select(*audits.ROW_COLUMNS, "reason")
+    return read_quality(spark, path, QUARANTINED).select(*audits.ROW_COLUMNS, "reason")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Rows that passed every check of ``quarantine_job_records``."""
-    return read_quality(spark, path, False).select(*audits.ROW_COLUMNS)
+    return read_quality(spark, path, CLEAN).select(*audits.ROW_COLUMNS)
