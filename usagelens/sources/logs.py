@@ -15,21 +15,34 @@ _LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
 def _read_lines(spark: SparkSession, paths: list[str] | str, path_col: str) -> DataFrame:
+    """Lines of text files as ``(path, line_no, line)``, numbered from 1 in
+    file order, without ever gathering a file in one task.
+
+    A large uncompressed log is read in many splits. Each split's lines are
+    read contiguously by one task, so a line's place in its split is its
+    ``monotonically_increasing_id`` minus the split's first id. Lines per
+    split are counted (one small row per split), a running sum over each
+    file's splits gives each split's first line number, and that offset is
+    joined back by (file, split). The offset table is tiny next to the
+    lines; adaptive execution broadcasts it when it is under its size limit
+    and otherwise shuffles both sides evenly by split."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.schema(_LINE_SCHEMA).option("recursiveFileLookup", True).text(paths)
-    # Lines are numbered from 1 in file order: by the split a line was read in,
-    # then by its position in the scan. One log file is written by one run and
-    # compressed logs cannot be split, so numbering per file adds no skew that
-    # the read itself does not already have.
     positioned = text.select(
         F.col("_metadata.file_path").alias(path_col),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    order = Window.partitionBy(path_col).orderBy("_block", "_pos")
-    return positioned.select(path_col, F.row_number().over(order).cast("bigint").alias("line_no"),
-                             "line")
+    splits = (positioned.groupBy(path_col, "_block")
+              .agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_lines")))
+    earlier = (Window.partitionBy(path_col).orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select(path_col, "_block", "_first_pos",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("bigint")
+    return (positioned.join(offsets, [path_col, "_block"])
+            .select(path_col, line_no.alias("line_no"), "line"))
 
 
 def read_event_logs(spark: SparkSession, paths: list[str] | str) -> DataFrame:
