@@ -43,6 +43,7 @@ CASES = [
     (job_reports.reservation_usage, breakdown_sql.RESERVATION_USAGE_SQL),
     (job_reports.exit_code_summary, breakdown_sql.EXIT_CODE_SUMMARY_SQL),
     (job_reports.largest_jobs, breakdown_sql.LARGEST_JOBS_SQL),
+    (job_reports.partition_hours, breakdown_sql.PARTITION_HOURS_SQL),
     (audits.duplicate_job_ids, audit_sql.DUPLICATE_JOB_IDS_SQL),
     (audits.quarantine_job_records, audit_sql.QUARANTINE_JOB_RECORDS_SQL),
     (audits.export_file_audit, audit_sql.EXPORT_FILE_AUDIT_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (run_reports.run_statistics_job, run_sql.RUN_STATISTICS_SQL),
     (run_reports.config_speedup, run_sql.CONFIG_SPEEDUP_SQL),
     (run_reports.run_manifest_audit, run_sql.RUN_MANIFEST_AUDIT_SQL),
+    (run_reports.attach_run_times, run_sql.ATTACH_RUN_TIMES_SQL),
     (macro_reports.parse_published_macros, macro_sql.PARSE_PUBLISHED_MACROS_SQL),
     (macro_reports.compare_reports, macro_sql.COMPARE_REPORTS_SQL),
     (stores.merge_monthly_summary_job, usage_sql.MONTHLY_SUMMARY_SQL),

@@ -98,3 +98,16 @@ def test_flagship_plan_scans_once_and_stays_in_the_jvm(spark, data_root):
 def _jobs_sql():
     from usagelens.operators.jobs import ENRICHED_JOBS_SQL
     return ENRICHED_JOBS_SQL + " SELECT * FROM jobs WHERE month_no IS NOT NULL"
+
+
+def test_report_params_equal_the_written_macro_files(spark, data_root):
+    """The macros computed in memory are exactly those written to one file
+    per request and read back, on the smallest tables and the odd ones."""
+    for scale in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{scale}"
+        in_memory = job_reports.report_params(spark, data_dir)
+        written = macro_reports.usage_report_job(spark, data_dir)
+        assert in_memory.columns == written.columns == ["request_id", "name", "value"]
+        rows = sorted(tuple(r) for r in in_memory.collect())
+        assert rows == sorted(tuple(r) for r in written.collect())
+        assert len(rows) == 70 * read_report_requests(spark, data_dir).count()

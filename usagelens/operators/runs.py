@@ -39,8 +39,10 @@ def attach_run_times(metrics: DataFrame, manifest: DataFrame, times: DataFrame)
     """Pair each listed run's metrics with its wall-clock time through the
     manifest's driver log."""
     listed = manifest.select("config", "run_id", "driver_log").distinct()
+    figures = [c for c in metrics.columns if c != "run_id"]
     return (listed.join(metrics, "run_id")
-            .join(times.withColumnRenamed("log_file", "driver_log"), "driver_log", "left"))
+            .join(times.withColumnRenamed("log_file", "driver_log"), "driver_log", "left")
+            .select("config", "run_id", "driver_log", *figures, "wall_s"))
 
 
 def driver_seconds(wall, span):
@@ -167,6 +169,19 @@ LEFT JOIN times t ON t.log_file = p.driver_log
 LEFT JOIN metrics m ON m.run_id = p.run_id
 """
 
+ATTACH_RUN_TIMES_SQL = EVENTS_SQL + _RUN_AGG_SQL + "," + _RUN_TIMES_SQL + """
+SELECT p.config, p.run_id, p.driver_log, a.stages_submitted, a.stages_completed,
+       a.total_tasks, a.read_bytes / 1048576.0 AS shuffle_read_mb,
+       a.legacy_bytes / 1048576.0 AS shuffle_read_legacy_mb,
+       a.written_bytes / 1048576.0 AS shuffle_write_mb,
+       CASE WHEN a.last_finish > 0 THEN (a.last_finish - a.first_launch) / 1000.0 ELSE 0.0 END
+         AS task_span_s,
+       t.wall_s
+FROM (SELECT DISTINCT config, run_id, driver_log FROM run_manifest) p
+JOIN agg a ON a.run_id = p.run_id
+LEFT JOIN times t ON t.log_file = p.driver_log
+"""
+
 _RUNS_CTE = _METRICS_CTE + """,
 runs AS (
   SELECT p.config, p.run_id, t.wall_s AS wall_clock_s,
