@@ -111,3 +111,20 @@ def test_report_params_equal_the_written_macro_files(spark, data_root):
         rows = sorted(tuple(r) for r in in_memory.collect())
         assert rows == sorted(tuple(r) for r in written.collect())
         assert len(rows) == 70 * read_report_requests(spark, data_dir).count()
+
+
+def test_reports_share_the_written_enriched_table(spark, data_root):
+    """Reports run from the written enriched table give the same rows as from
+    the raw table, and a month filter opens only that month's folder."""
+    from usagelens.plans.audits import enrich_jobs, read_enriched_jobs
+    from usagelens.workspace import table_path
+    data_dir = f"{data_root}/sf0.001"
+    enrich_jobs(spark, data_dir)
+    shared = read_enriched_jobs(spark, table_path(spark, "enriched_jobs"))
+    requests = read_report_requests(spark, data_dir)
+    from_table = sorted(tuple(r) for r in usage_report(shared, requests).collect())
+    assert from_table == sorted(tuple(r) for r in job_reports.usage_report(spark, data_dir).collect())
+    april = shared.filter(F.col("month_no") == 4)
+    plan = april._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_no" in plan and "= 4)" in plan
+    assert april.count() == job_reports.read_jobs_dir(spark, data_dir).filter("month_no = 4").count()

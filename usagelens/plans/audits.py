@@ -22,8 +22,25 @@ def write_enriched_jobs(jobs: DataFrame, path: str) -> None:
     jobs.write.mode("overwrite").partitionBy("month_no").parquet(path)
 
 
+# The written enriched table: job rows, period, derived columns and month_no
+# (the partition column, last).
+ENRICHED_SCHEMA = T.StructType(JOB_RECORDS_SCHEMA.fields + [
+    T.StructField("period", T.StringType(), True),
+    T.StructField("estate", T.StringType(), True),
+    T.StructField("outcome", T.StringType(), True),
+    T.StructField("cluster", T.StringType(), True),
+    T.StructField("agency", T.StringType(), True),
+    T.StructField("old_units", T.DoubleType(), True),
+    T.StructField("units", T.LongType(), True),
+    T.StructField("billed_seconds", T.LongType(), True),
+    T.StructField("month_no", T.IntegerType(), True),
+])
+
+
 def read_enriched_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The written enriched table, ready for any job report operator; a
+    filter on month_no opens only those months' folders."""
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
 
 
 def enrich_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
