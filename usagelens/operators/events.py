@@ -36,6 +36,14 @@ def might_be(kinds, line: Column | None = None) -> Column:
     return test
 
 
+def parsed_once(parsed: Column) -> Column:
+    """``parsed`` as a generated column: one row per input row, always (a
+    one-element array, NULL element included). Filters on a generated column
+    stay above the generator, so the optimizer cannot copy the JSON parse
+    into a filter pushed below it, which would parse every line twice."""
+    return F.explode(F.array(parsed))
+
+
 def parse_event_lines(lines: DataFrame, kinds=None) -> DataFrame:
     """Lines with ``run_id``, ``is_event``, ``event`` (the Event field of
     events, NULL otherwise) and the flat metric fields.
@@ -46,7 +54,7 @@ def parse_event_lines(lines: DataFrame, kinds=None) -> DataFrame:
     parsed = parse_event(F.col("line"))
     if kinds:
         parsed = F.when(might_be(kinds), parsed)
-    staged = lines.select("log_path", "line_no", "line", parsed.alias("_ev"))
+    staged = lines.select("log_path", "line_no", "line", parsed_once(parsed).alias("_ev"))
     event_ok = is_json_object_event(F.col("_ev"), F.col("line"))
     fields = event_fields(F.col("_ev"))
     return staged.select(
@@ -177,9 +185,11 @@ def task_duration_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFram
 def stage_task_durations(lines: DataFrame) -> DataFrame:
     """``(run_id, stage_id, duration_ms)`` of every finished task end whose
     stage is known. Only lines naming a task end are parsed."""
-    ev = F.from_json(F.col("line"), TASK_STAGE_SCHEMA)
+    ev = F.col("_ev")
     launch, finish = ev["Task Info"]["Launch Time"], ev["Task Info"]["Finish Time"]
     return (lines.filter(might_be([TASK_END]))
+            .select("log_path", parsed_once(F.from_json(F.col("line"), TASK_STAGE_SCHEMA))
+                    .alias("_ev"))
             .select(run_id_of("log_path").alias("run_id"), ev["Event"].alias("event"),
                     ev["Stage ID"].alias("stage_id"), launch.alias("launch_ms"),
                     finish.alias("finish_ms"))
