@@ -122,3 +122,16 @@ def test_requests_may_repeat_a_month(spark):
     b = sorted(tuple(r)[1:] for r in out.filter("request_id = 2").collect())
     assert a == b and len(a) == 9
     assert out.select(F.countDistinct("request_id")).first()[0] == 2
+
+
+def test_durations_on_odd_text(spark):
+    """CPU-time text of every accepted shape, and shapes that are refused."""
+    cases = [("1-02:03:04.5", 93784.5), ("02:03:04", 7384.0), ("03:04.25", 184.25),
+             ("5:5", 305.0), ("99-23:59:59.999", 99 * 86400 + 86399.999),
+             ("1-03:04", None), ("1:2:3:4", None), ("12:", None), ("abc", None), ("", None),
+             ("7", None), ("1.5:00", None), ("00:01:23.", None), ("-1:00", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases] + [(None,)], "t string")
+    got = [r[0] for r in df.select(duration_seconds("t")).collect()]
+    expected = [v for _, v in cases] + [None]
+    assert all((g is None and e is None) or (g is not None and e is not None and abs(g - e) < 1e-6)
+               for g, e in zip(got, expected)), got

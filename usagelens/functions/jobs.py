@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from usagelens.policy import DEFAULT_POLICY, MONTH_TOKENS, SitePolicy
 
 # Shape of a CPU-time duration: "[D-]HH:MM:SS[.fff]" or "MM:SS[.fff]".
-_LONG_DURATION = r"^(?:(\d+)-)?(\d+):(\d+):(\d+(?:\.\d+)?)$"
-_SHORT_DURATION = r"^(\d+):(\d+(?:\.\d+)?)$"
+_DURATION = r"^(?:(?:\d+-)?\d+:\d+:\d+(?:\.\d+)?|\d+:\d+(?:\.\d+)?)$"
 
 # First GPU count in an AllocTRES list, as in "gres/gpu=4".
 GPU_COUNT_PATTERN = r"gres/gpu=(\d+)"
@@ -136,20 +135,22 @@ def billed_seconds(elapsed: Column | str, units: Column | str) -> Column:
 
 
 def duration_seconds(text: Column | str) -> Column:
-    """Seconds of a '[D-]HH:MM:SS' or 'MM:SS.fff' duration; NULL otherwise."""
+    """Seconds of a '[D-]HH:MM:SS' or 'MM:SS.fff' duration; NULL otherwise.
+
+    One regular expression checks the shape; the parts are then cut out with
+    plain string functions, so a row costs one match."""
     t = _col(text)
+    days = F.when(t.contains("-"), F.substring_index(t, "-", 1).try_cast("double")) \
+        .otherwise(F.lit(0.0))
+    parts = F.split(F.substring_index(t, "-", -1), ":")
 
-    def part(pattern: str, group: int) -> Column:
-        return F.regexp_extract(t, pattern, group)
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("double")
 
-    long_form = (F.coalesce(part(_LONG_DURATION, 1).try_cast("double"), F.lit(0.0)) * 86400
-                 + part(_LONG_DURATION, 2).try_cast("double") * 3600
-                 + part(_LONG_DURATION, 3).try_cast("double") * 60
-                 + part(_LONG_DURATION, 4).try_cast("double"))
-    short_form = (part(_SHORT_DURATION, 1).try_cast("double") * 60
-                  + part(_SHORT_DURATION, 2).try_cast("double"))
-    return (F.when(t.rlike(_LONG_DURATION), long_form)
-            .when(t.rlike(_SHORT_DURATION), short_form))
+    long_form = days * 86400 + part(0) * 3600 + part(1) * 60 + part(2)
+    short_form = part(0) * 60 + part(1)
+    return F.when(t.rlike(_DURATION),
+                  F.when(F.size(parts) == 3, long_form).otherwise(short_form))
 
 
 # Job size bands in nodes, as (label, lowest, highest), highest None = open.
@@ -170,4 +171,4 @@ def size_band(nodes: Column | str) -> Column:
 def array_master(job_id: Column | str) -> Column:
     """Master job id of an array task id 'digits_digits'; NULL otherwise."""
     j = _col(job_id)
-    return F.when(j.rlike(r"^\d+_\d+$"), F.regexp_extract(j, r"^(\d+)_", 1))
+    return F.when(j.rlike(r"^\d+_\d+$"), F.substring_index(j, "_", 1))

@@ -119,9 +119,11 @@ def partition_hours(jobs: DataFrame) -> DataFrame:
 def cpu_efficiency(jobs: DataFrame) -> DataFrame:
     """Per account, CPU time used (TotalCPU) against CPU time allocated
     (CPUTimeRAW) over rows where both are usable."""
-    used = duration_seconds("TotalCPU")
+    # Parsed once per row in a projection, then read by three aggregates.
+    parsed = jobs.select("Account", "CPUTimeRAW", duration_seconds("TotalCPU").alias("_used"))
+    used = F.col("_used")
     counted = used.isNotNull() & (F.col("CPUTimeRAW") > 0)
-    return (jobs.groupBy("Account")
+    return (parsed.groupBy("Account")
             .agg(_count().alias("jobs"),
                  F.count(F.when(counted, 1)).alias("counted"),
                  F.sum(F.when(counted, used)).alias("used_s"),
