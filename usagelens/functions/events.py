@@ -21,6 +21,9 @@ METRIC_EVENTS = (STAGE_SUBMITTED, STAGE_COMPLETED, TASK_END)
 
 CORRUPT_FIELD = "_corrupt_line"
 
+# Folder prefix of a rolled event log: eventlog_v2_<run>/events_<n>_<run>.
+ROLLED_PREFIX = "eventlog_v2_"
+
 _L = T.LongType()
 
 
@@ -56,8 +59,13 @@ def run_id_of(path: Column | str) -> Column:
     """Run of an event-log file: X for files inside a folder 'eventlog_v2_X'
     (rolled logs split into numbered files), else the file's base name."""
     p = F.col(path) if isinstance(path, str) else path
-    rolled = r"(?:^|/)eventlog_v2_([^/]+)/[^/]+$"
-    return F.when(p.rlike(rolled), F.regexp_extract(p, rolled, 1)).otherwise(base_name(p))
+    # Plain string tests on the last two path segments: this runs per line.
+    name = base_name(p)
+    folder = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
+    rolled = (p.contains("/") & folder.startswith(ROLLED_PREFIX)
+              & (F.length(folder) > len(ROLLED_PREFIX)) & (F.length(name) > 0))
+    start = F.lit(len(ROLLED_PREFIX) + 1)
+    return F.when(rolled, folder.substr(start, F.length(folder))).otherwise(name)
 
 
 def parse_event(line: Column | str) -> Column:
