@@ -37,16 +37,17 @@ def job_rows(records: DataFrame, policy: SitePolicy = DEFAULT_POLICY,
 def enrich_jobs(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """Add outcome, cluster, agency, normalised state, legacy and current
     billing units and billed seconds; input columns are kept."""
-    units = billing_units("Partition", "AllocTRES", "NNodes", policy)
-    return jobs.withColumns({
+    derived = jobs.withColumns({
         "estate": normalize_state("State"),
         "outcome": job_outcome("State"),
         "cluster": classify_cluster("Partition", policy),
         "agency": classify_agency("Account", policy),
         "old_units": legacy_units("Partition", "AllocCPUS", "NNodes", policy=policy),
-        "units": units,
-        "billed_seconds": billed_seconds("ElapsedRaw", units),
+        "units": billing_units("Partition", "AllocTRES", "NNodes", policy),
     })
+    # Billed seconds read the units column, so the GPU-count pattern is
+    # matched once per row even where a report needs both.
+    return derived.withColumn("billed_seconds", billed_seconds("ElapsedRaw", "units"))
 
 
 def enriched_job_rows(records: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
