@@ -38,23 +38,30 @@ def might_be(kinds, line: Column | None = None) -> Column:
 
 def parsed_once(parsed: Column) -> Column:
     """``parsed`` as a generated column: one row per input row, always (a
-    one-element array, NULL element included). Filters on a generated column
-    stay above the generator, so the optimizer cannot copy the JSON parse
-    into a filter pushed below it, which would parse every line twice."""
+    one-element array, NULL element included).
+
+    Used where rows are filtered on parsed fields and the parsed fields are
+    then projected: filters on a generated column stay above the generator,
+    so the optimizer cannot copy the JSON parse into a filter pushed below
+    the projection, which would parse every kept line twice. Aggregates over
+    all lines need no such guard (one operator evaluates a repeated
+    expression once), and the generator would only add work there."""
     return F.explode(F.array(parsed))
 
 
-def parse_event_lines(lines: DataFrame, kinds=None) -> DataFrame:
+def parse_event_lines(lines: DataFrame, kinds=None, filtered: bool = False) -> DataFrame:
     """Lines with ``run_id``, ``is_event``, ``event`` (the Event field of
     events, NULL otherwise) and the flat metric fields.
 
     With ``kinds`` given, only lines that can hold those kinds are parsed (a
     cheap substring test skips environment dumps, task starts and the like);
-    other lines keep their run but carry no event."""
+    other lines keep their run but carry no event. ``filtered=True`` guards
+    the parse for callers that filter on parsed fields (``parsed_once``)."""
     parsed = parse_event(F.col("line"))
     if kinds:
         parsed = F.when(might_be(kinds), parsed)
-    staged = lines.select("log_path", "line_no", "line", parsed_once(parsed).alias("_ev"))
+    staged = lines.select("log_path", "line_no", "line",
+                          (parsed_once(parsed) if filtered else parsed).alias("_ev"))
     event_ok = is_json_object_event(F.col("_ev"), F.col("line"))
     fields = event_fields(F.col("_ev"))
     return staged.select(
@@ -72,7 +79,7 @@ def select_events(events: DataFrame, kinds=METRIC_EVENTS) -> DataFrame:
 def flatten_events(lines: DataFrame) -> DataFrame:
     """One flat row per stage-submitted, stage-completed and task-end event:
     counters default to 0, times to NULL; a line present twice counts twice."""
-    return (select_events(parse_event_lines(lines, METRIC_EVENTS))
+    return (select_events(parse_event_lines(lines, METRIC_EVENTS, filtered=True))
             .select("run_id", "log_path", "line_no", "event", "num_tasks", "launch_ms",
                     "finish_ms", "local_bytes", "remote_bytes", "legacy_bytes",
                     "written_bytes"))
