@@ -117,23 +117,25 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     written. Staging is needed because Spark cannot
     overwrite a folder it is reading."""
     spark = metrics.sparkSession
-    staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
-    (metrics.withColumn("run_bucket", bucket)
-     .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{staging}/delivered"))
+    bucketed = metrics.withColumn("run_bucket", bucket)
+    if not path_exists(spark, store):
+        # A new store has nothing to merge with: one write, one file per bucket.
+        (bucketed.repartition("run_bucket").write.mode("overwrite")
+         .partitionBy("run_bucket").parquet(store))
+        return
+    staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    bucketed.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{staging}/delivered")
     delivered = spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/delivered")
-    merged = delivered
-    if path_exists(spark, store):
-        # At most ``buckets`` small ints, so they are taken to the driver and
-        # the store is read with a partition filter: only touched buckets'
-        # folders are opened.
-        touched = [r.run_bucket for r in delivered.select("run_bucket").distinct().collect()]
-        kept = (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
-                .filter(F.col("run_bucket").isin(touched))
-                .join(delivered.select("run_id"), "run_id", "left_anti"))
-        merged = kept.unionByName(delivered)
+    # At most ``buckets`` small ints, so they are taken to the driver and the
+    # store is read with a partition filter: only touched buckets' folders
+    # are opened.
+    touched = [r.run_bucket for r in delivered.select("run_bucket").distinct().collect()]
+    kept = (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
+            .filter(F.col("run_bucket").isin(touched))
+            .join(delivered.select("run_id"), "run_id", "left_anti"))
     # One task per bucket, so every bucket is rewritten as a single file.
-    (merged.repartition("run_bucket").write.mode("overwrite")
+    (kept.unionByName(delivered).repartition("run_bucket").write.mode("overwrite")
      .partitionBy("run_bucket").parquet(f"{staging}/merged"))
     _overwrite_partitions(spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/merged"),
                           store, "run_bucket")
