@@ -144,3 +144,22 @@ def test_compare_values_between_versions(spark):
     new = spark.createDataFrame([("a", "1.0000001"), ("b", "y"), ("d", "5"), (None, "7")], "name string, value string")
     got = sorted(tuple(r) for r in compare_values(old, new, "name").collect())
     assert got == [("b", "x", "y"), ("c", "5", None), ("d", None, "5")]
+
+
+def test_report_opens_only_requested_months(spark, exports, scratch):
+    """An April report lists only January to April exports: a November file
+    whose header is in the wrong order (an error whenever it is read) is
+    never opened, and the macros equal those without it."""
+    from fixtures import requests_frame
+    from usagelens.plans.reports import usage_report_from_exports
+    requests = requests_frame(spark, [(1, 2025, 4, None)])
+    before = sorted(tuple(r) for r in usage_report_from_exports(
+        spark, exports, requests, os.path.join(scratch, "before")).collect())
+    cols = list(ACCOUNTING_COLUMNS)
+    cols[1], cols[2] = cols[2], cols[1]
+    broken = _export(exports, "jobs_Nov.txt", [["1"] * 17], columns=cols)
+    with pytest.raises(Exception):
+        read_jobs(spark, broken).collect()
+    after = sorted(tuple(r) for r in usage_report_from_exports(
+        spark, exports, requests, os.path.join(scratch, "after")).collect())
+    assert after == before and len(after) == 70

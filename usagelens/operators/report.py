@@ -80,6 +80,17 @@ def report_windows(requests: DataFrame) -> DataFrame:
                     month_token("month_no").alias("month_token")))
 
 
+def requested_months(requests: DataFrame) -> list[int]:
+    """Month numbers that any window of any requested report covers.
+
+    There are at most 12, so they are taken to the driver: as a literal
+    filter on a month derived from the file name, they let Spark skip the
+    other months' export files when it lists the input, instead of opening
+    and discarding them."""
+    months = report_windows(requests).select("month_no").distinct().collect()
+    return sorted(r.month_no for r in months)
+
+
 def report_calendar(requests: DataFrame) -> DataFrame:
     """Start, end, label, days and hours of each window of each report.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.operators import macros, report
-from usagelens.operators.jobs import enrich_jobs, enriched_job_rows
+from usagelens.operators.jobs import enrich_jobs, enriched_job_rows, filter_periods
 from usagelens.policy import DEFAULT_POLICY, SitePolicy
 from usagelens.sources.jobs import read_jobs_dir
 from usagelens.sources.macros import read_macro_files, write_macros
@@ -37,11 +37,14 @@ def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_report_from_exports(spark: SparkSession, exports_root: str, requests: DataFrame,
                               out_path: str, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """The report job over raw exports: every file below ``exports_root``
-    whose name starts with ``jobs`` (any subfolder, any extension) is read in
-    one scan by the fixed schema, tagged with its period, and reduced once for
-    all ``requests``; one macro file per request is written to ``out_path``
+    whose name starts with ``jobs`` (any subfolder, any extension) and whose
+    month some requested window covers is read in one scan by the fixed
+    schema (other months' files are never opened), tagged with its period,
+    and reduced once for all ``requests``; one macro file per request is written to ``out_path``
     and the macros are returned as read back from those files."""
-    jobs = enrich_jobs(read_jobs_dir(spark, exports_root, policy=policy, relative=True), policy)
+    exports = read_jobs_dir(spark, exports_root, policy=policy, relative=True)
+    # Only the requested months' files are listed for reading.
+    jobs = enrich_jobs(filter_periods(exports, report.requested_months(requests)), policy)
     build_report_files(jobs, requests, out_path, policy)
     written = read_macro_files(spark, out_path)
     return written.select(F.col("request_id").cast("bigint").alias("request_id"),
