@@ -109,13 +109,13 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     run_id: a delivered run's row replaces its stored one, other runs are
     untouched.
 
-    Runs live in ``buckets`` partitions by a hash of run_id. The delivered
-    rows are written once to a staging folder (so they are computed once);
-    the stored rows of the buckets they touch, minus the replaced runs, are
-    added, and those buckets alone are then swapped into the store by
-    dynamic partition overwrite. Untouched buckets are neither read nor
-    written. Staging is needed because Spark cannot
-    overwrite a folder it is reading."""
+    Runs live in ``buckets`` partitions by a hash of run_id. A new store is
+    written directly. Otherwise the delivered rows are written once to a
+    staging folder (so they are computed once); the stored rows of the
+    buckets they touch, minus the replaced runs, are added, and those buckets
+    alone are then swapped into the store by dynamic partition overwrite.
+    Untouched buckets are neither read nor written. Staging is needed because
+    Spark cannot overwrite a folder it is reading."""
     spark = metrics.sparkSession
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
     bucketed = metrics.withColumn("run_bucket", bucket)
