@@ -131,3 +131,18 @@ def test_quarantine_table_without_bad_rows(spark, scratch):
         "status").parquet(f"{scratch}/empty")
     assert read_quarantined(spark, f"{scratch}/empty").count() == 0
     assert read_clean(spark, f"{scratch}/empty").count() == 0
+
+
+def test_written_side_is_broadcast_only_under_its_byte_bound(spark, scratch):
+    """The broadcast hint is added when the written table's files are within
+    the byte bound, and left off above it."""
+    from usagelens.operators.sizing import broadcast_if_written_small
+    path = f"{scratch}/keys"
+    spark.range(1000).withColumnRenamed("id", "_hash").write.parquet(path)
+    keys = spark.read.parquet(path)
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(broadcast_if_written_small(keys, path))
+    assert not hinted(broadcast_if_written_small(keys, path, max_bytes=10))

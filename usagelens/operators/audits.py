@@ -76,8 +76,26 @@ def first_failed_check(policy: SitePolicy = DEFAULT_POLICY) -> Column:
             .when(negative, F.lit("negative_value")))
 
 
+def _with_hash(jobs: DataFrame, policy: SitePolicy) -> DataFrame:
+    """Rows with ``reason`` (first failing check) and ``_hash``: a 64-bit
+    hash of the 18 row columns for rows that pass every check, else NULL."""
+    checked = jobs.withColumn("reason", first_failed_check(policy))
+    row_hash = F.when(F.col("reason").isNull(), F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]))
+    return checked.withColumn("_hash", row_hash)
+
+
+def repeated_hashes(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+    """``_hash`` values that more than one clean row has: copies, and the rare
+    collision. One 8-byte key per row is shuffled, reduced inside each task
+    first; the result has one row per repeated hash, usually few."""
+    return (_with_hash(jobs, policy).filter(F.col("_hash").isNotNull())
+            .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > 1).select("_hash"))
+
+
 def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
-                       policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+                       policy: SitePolicy = DEFAULT_POLICY,
+                       repeated: DataFrame | None = None) -> DataFrame:
     """Job rows with ``reason``: the first failing check, or 'repeated_row'
     for all but one of each group of equal rows, or NULL for clean rows.
 
@@ -89,17 +107,15 @@ def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
     are compared exactly. Among those, one keeper per group of equal rows is
     chosen by a grouped ``min`` (copies collapse inside each task first), and
     rows look their id up in the keeper list, so no group of copies is ever
-    gathered in one task."""
+    gathered in one task.
+
+    ``repeated`` is ``repeated_hashes(jobs)``, passed in when the caller has
+    written it and checked its size (then marked for broadcast, so no job
+    row is shuffled to find the copies); computed here otherwise."""
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    checked = jobs.withColumn("reason", first_failed_check(policy))
-    row_hash = F.when(F.col("reason").isNull(), F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]))
-    hashed = checked.withColumn("_hash", row_hash)
-    # Hashes seen more than once: one 8-byte key per row is shuffled, reduced
-    # inside each task first. Adaptive execution broadcasts this list at run
-    # time when it is small (few copies), so no job row is shuffled for it.
-    shared = (hashed.filter(F.col("_hash").isNotNull())
-              .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).select("_hash", F.lit(True).alias("_shared")))
+    hashed = _with_hash(jobs, policy)
+    shared = (repeated if repeated is not None else repeated_hashes(jobs, policy)) \
+        .select("_hash", F.lit(True).alias("_shared"))
     flagged = hashed.join(shared, "_hash", "left")
     candidates = flagged.filter(F.col("_shared"))
     keepers = (candidates.groupBy(*ROW_COLUMNS)

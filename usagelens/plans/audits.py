@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from usagelens.operators import audits
 from usagelens.operators.jobs import enriched_job_rows, job_rows
+from usagelens.operators.sizing import broadcast_if_written_small
 from usagelens.sources.tables import JOB_RECORDS_SCHEMA, read_job_records
 from usagelens.workspace import table_path
 
@@ -75,7 +76,14 @@ def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", F.col("_metadata.file_path").alias("row_file"),
         F.col("_metadata.row_index").alias("row_index"))
     rows = job_rows(records).select(*columns, "period", "row_file", "row_index")
-    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"))
+    # The repeated-hash list is written first, so its exact size is known:
+    # under the bound it is broadcast and no job row is shuffled to find
+    # copies; above it the join sort-merges, with skewed hashes split.
+    repeated_path = table_path(spark, "repeated_row_hashes")
+    audits.repeated_hashes(rows).write.mode("overwrite").parquet(repeated_path)
+    repeated = broadcast_if_written_small(
+        spark.read.schema("_hash bigint").parquet(repeated_path), repeated_path)
+    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"), repeated=repeated)
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     path = quality_path(spark)
     (classified.select(*columns, "reason", status.alias("status"))
