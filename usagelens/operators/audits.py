@@ -26,16 +26,26 @@ QUARANTINE_REASONS = ("unknown_period", "missing_elapsed", "missing_partition",
                       "missing_state", "missing_account", "negative_value", "repeated_row")
 
 
-def duplicate_job_ids(jobs: DataFrame) -> DataFrame:
+def repeated_job_ids(jobs: DataFrame) -> DataFrame:
+    """Non-NULL JobIDRaw values found in two or more job rows. One long per
+    row is shuffled, reduced inside each task first."""
+    return (jobs.filter(F.col("JobIDRaw").isNotNull())
+            .groupBy("JobIDRaw").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") >= 2).select("JobIDRaw"))
+
+
+def duplicate_job_ids(jobs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Job ids found in two or more rows: how many rows, files and periods,
     and whether all copies are equal in the 17 accounting columns.
 
     Ids are counted first (one long per row, reduced inside each task), so
     only rows of repeated ids reach the exact row comparison; most ids occur
-    once and never travel with their full row."""
+    once and never travel with their full row. ``repeated`` is
+    ``repeated_job_ids(jobs)``, passed in when the caller has written it and
+    checked its size (then marked for broadcast); computed here otherwise."""
     with_id = jobs.filter(F.col("JobIDRaw").isNotNull())
-    repeated = (with_id.groupBy("JobIDRaw").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= 2).select("JobIDRaw"))
+    if repeated is None:
+        repeated = repeated_job_ids(jobs)
     row = F.struct(*[F.col(c) for c in ACCOUNTING_COLUMNS])
     per_file = (with_id.join(repeated, "JobIDRaw", "left_semi")
                 .groupBy("JobIDRaw", "source_file", "period")

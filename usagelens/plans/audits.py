@@ -53,7 +53,16 @@ def enrich_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_job_ids(job_rows(read_job_records(spark, data_dir)))
+    """Repeated job ids. The list of repeated ids is written first, so its
+    exact size is known: under the bound it is broadcast and only rows of
+    repeated ids are ever shuffled; above it the join sort-merges, with
+    skewed ids split."""
+    jobs = job_rows(read_job_records(spark, data_dir))
+    ids_path = table_path(spark, "repeated_job_ids")
+    audits.repeated_job_ids(jobs).write.mode("overwrite").parquet(ids_path)
+    repeated = broadcast_if_written_small(
+        spark.read.schema("JobIDRaw bigint").parquet(ids_path), ids_path)
+    return audits.duplicate_job_ids(jobs, repeated)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
