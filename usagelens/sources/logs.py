@@ -23,9 +23,9 @@ def _read_lines(spark: SparkSession, paths: list[str] | str, path_col: str) -> D
     ``monotonically_increasing_id`` minus the split's first id. Lines per
     split are counted (one small row per split), a running sum over each
     file's splits gives each split's first line number, and that offset is
-    joined back by (file, split). The offset table is tiny next to the
-    lines; adaptive execution broadcasts it when it is under its size limit
-    and otherwise shuffles both sides evenly by split."""
+    joined back by (file, split). For small inputs the planner broadcasts
+    the offset table; for large ones the join is keyed by split, so each
+    line is shuffled once, evenly, and no file lands whole in one task."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.schema(_LINE_SCHEMA).option("recursiveFileLookup", True).text(paths)
     positioned = text.select(
