@@ -172,7 +172,15 @@ def task_span(lines: DataFrame) -> DataFrame:
     return run_aggregates(lines).select("run_id", _span(True).alias("task_span_s"))
 
 
-def task_duration_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+# Sketch accuracy of per-run and per-stage task quantiles: rank error at most
+# tasks / 1000. There is one sketch per run or stage, and a sketch's size
+# grows with its accuracy, so this stays well inside a 1 % rank tolerance
+# without costing memory per group that a finer sketch would.
+GROUP_QUANTILE_ACCURACY = 1000
+
+
+def task_duration_quantiles(lines: DataFrame,
+                            accuracy: int = GROUP_QUANTILE_ACCURACY) -> DataFrame:
     """Per run, approximate median and 95th percentile task duration (rank
     error at most tasks / accuracy) with the exact count and longest task."""
     duration = F.col("finish_ms") - F.col("launch_ms")
@@ -207,7 +215,7 @@ def stage_task_durations(lines: DataFrame) -> DataFrame:
                     (F.col("finish_ms") - F.col("launch_ms")).alias("duration_ms")))
 
 
-def stage_skew_report(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def stage_skew_report(lines: DataFrame, accuracy: int = GROUP_QUANTILE_ACCURACY) -> DataFrame:
     """Per run and stage: finished tasks, approximate median task duration
     (rank error at most tasks / accuracy), the exact longest task, total task
     time, and the longest task over the median (NULL when the median is 0):
