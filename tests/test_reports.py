@@ -128,3 +128,35 @@ def test_reports_share_the_written_enriched_table(spark, data_root):
     plan = april._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_no" in plan and "= 4)" in plan
     assert april.count() == job_reports.read_jobs_dir(spark, data_dir).filter("month_no = 4").count()
+
+
+def test_period_reports_agree_with_the_report(spark, data_root):
+    """For every requested month, the per-period outcome counts, funded usage
+    and EHPC usage (summed over the period tokens of that month) equal the
+    report's month window; and funded jobs never exceed completed + failed."""
+    from usagelens.policy import DEFAULT_POLICY
+    months = DEFAULT_POLICY.month_map()
+    for scale in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{scale}"
+        per_month = collections.defaultdict(float)
+        for r in job_reports.outcome_counts(spark, data_dir).collect():
+            if r.period in months:
+                per_month[(months[r.period], r.cluster, r.outcome)] += r.job_count
+        for r in job_reports.funded_usage(spark, data_dir).collect():
+            if r.period in months:
+                per_month[(months[r.period], r.cluster, "jobs")] += r.jobs
+                per_month[(months[r.period], r.cluster, "hours")] += r.used_hours
+        for r in job_reports.agency_usage(spark, data_dir).collect():
+            if r.period in months and r.agency == "EHPC":
+                per_month[(months[r.period], r.cluster, "ehpc_jobs")] += r.jobs
+                per_month[(months[r.period], r.cluster, "ehpc_hours")] += r.hours
+        requested = {r.request_id: r.month for r in read_report_requests(spark, data_dir).collect()}
+        for r in job_reports.usage_report(spark, data_dir).filter("window = 'month'").collect():
+            m = requested[r.request_id]
+            assert r.completed_jobs == per_month[(m, r.cluster, "COMPLETED")]
+            assert r.failed_jobs == per_month[(m, r.cluster, "FAILED")]
+            assert r.jobs == per_month[(m, r.cluster, "jobs")]
+            assert r.ehpc_jobs == per_month[(m, r.cluster, "ehpc_jobs")]
+            assert math.isclose(r.used_hours, per_month[(m, r.cluster, "hours")], abs_tol=1e-6)
+            assert math.isclose(r.ehpc_hours, per_month[(m, r.cluster, "ehpc_hours")], abs_tol=1e-6)
+            assert r.ehpc_jobs <= r.jobs <= r.completed_jobs + r.failed_jobs
