@@ -27,6 +27,11 @@ from usagelens.sources.tables import SCHEMAS
 from usagelens.workspace import fresh_path
 
 
+# Files taken per micro-batch by default, so a backlog of deliveries is
+# worked through in bounded batches rather than one batch of everything.
+FILES_PER_BATCH = 1000
+
+
 def _file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None,
                  max_files_per_trigger: int | None) -> DataFrame:
     reader = (spark.readStream.schema(SCHEMAS[table])
@@ -38,7 +43,7 @@ def _file_stream(spark: SparkSession, folder: str, table: str, file_glob: str |
 
 def start_monthly_summary_stream(spark: SparkSession, folder: str, summary_path: str,
                                  checkpoint: str, file_glob: str | None = None,
-                                 max_files_per_trigger: int | None = None,
+                                 max_files_per_trigger: int | None = FILES_PER_BATCH,
                                  available_now: bool = True) -> StreamingQuery:
     """Keep the monthly job summary at ``summary_path`` current over export
     lines (``job_records`` shape) arriving as Parquet files in ``folder``."""
@@ -56,7 +61,7 @@ def start_monthly_summary_stream(spark: SparkSession, folder: str, summary_path:
 
 def start_run_metrics_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
                              file_glob: str | None = None,
-                             max_files_per_trigger: int | None = None,
+                             max_files_per_trigger: int | None = FILES_PER_BATCH,
                              available_now: bool = True) -> StreamingQuery:
     """Keep per-run metrics in the run store at ``store`` current over
     event-log lines (``event_log_lines`` shape) arriving as Parquet files."""
