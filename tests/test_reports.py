@@ -2,6 +2,8 @@
 import collections
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reference import duck
@@ -160,3 +162,62 @@ def test_period_reports_agree_with_the_report(spark, data_root):
             assert math.isclose(r.used_hours, per_month[(m, r.cluster, "hours")], abs_tol=1e-6)
             assert math.isclose(r.ehpc_hours, per_month[(m, r.cluster, "ehpc_hours")], abs_tol=1e-6)
             assert r.ehpc_jobs <= r.jobs <= r.completed_jobs + r.failed_jobs
+
+
+# Reports whose shuffles must only ever carry reduced rows, never raw job rows
+# or log lines: a hot account, user, run or month is then pre-reduced inside
+# each task, whatever share of the data it holds.
+REDUCING_REPORTS = [
+    "outcome_counts", "funded_usage", "agency_usage", "resource_totals", "monthly_summary",
+    "usage_report", "utilisation_report", "monthly_usage_series", "monthly_hours_change",
+    "account_usage_report", "top_accounts_by_hours", "account_cumulative_hours", "user_usage",
+    "partition_outcomes", "gpu_billing_audit", "legacy_billing_comparison",
+    "job_size_distribution", "cpu_efficiency", "array_job_usage", "reservation_usage",
+    "exit_code_summary", "approx_elapsed_quantiles", "approx_distinct_users", "partition_hours",
+]
+REDUCING_RUN_REPORTS = ["run_metrics", "event_log_metrics_job", "task_duration_quantiles",
+                        "stage_skew_report", "run_statistics_job", "config_speedup"]
+
+_REDUCERS = {"HashAggregateExec", "ObjectHashAggregateExec", "SortAggregateExec",
+             "WindowGroupLimitExec"}
+_BIG_TABLES = ("job_records.parquet", "event_log_lines.parquet")
+
+
+def _raw_rows_reach_a_shuffle(df) -> list[str]:
+    """Shuffles (hash exchanges) under which a scan of a big table is reached
+    without passing an aggregate or a group limit first."""
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+
+    def children(node):
+        seq = node.children()
+        return [seq.apply(i) for i in range(seq.size())]
+
+    def unreduced_scan(node) -> bool:
+        kind = node.getClass().getSimpleName()
+        if kind in _REDUCERS or kind.endswith("ExchangeExec"):
+            return False
+        if kind == "FileSourceScanExec":
+            return any(t in node.toString() for t in _BIG_TABLES)
+        return any(unreduced_scan(c) for c in children(node))
+
+    found = []
+
+    def visit(node):
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec" \
+                and "hashpartitioning" in node.toString():
+            if any(unreduced_scan(c) for c in children(node)):
+                found.append(node.toString().splitlines()[0])
+        for c in children(node):
+            visit(c)
+
+    visit(plan)
+    return found
+
+
+@pytest.mark.parametrize("name", REDUCING_REPORTS + REDUCING_RUN_REPORTS)
+def test_reports_shuffle_only_reduced_rows(spark, data_root, name):
+    module = job_reports if name in REDUCING_REPORTS else run_reports
+    df = getattr(module, name)(spark, f"{data_root}/sf0.001")
+    assert not _raw_rows_reach_a_shuffle(df)
