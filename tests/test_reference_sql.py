@@ -44,6 +44,7 @@ CASES = [
     (job_reports.exit_code_summary, breakdown_sql.EXIT_CODE_SUMMARY_SQL),
     (job_reports.largest_jobs, breakdown_sql.LARGEST_JOBS_SQL),
     (job_reports.partition_hours, breakdown_sql.PARTITION_HOURS_SQL),
+    (job_reports.typed_gpu_billing, breakdown_sql.TYPED_GPU_BILLING_SQL),
     (audits.duplicate_job_ids, audit_sql.DUPLICATE_JOB_IDS_SQL),
     (audits.quarantine_job_records, audit_sql.QUARANTINE_JOB_RECORDS_SQL),
     (audits.export_file_audit, audit_sql.EXPORT_FILE_AUDIT_SQL),

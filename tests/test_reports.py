@@ -174,6 +174,7 @@ REDUCING_REPORTS = [
     "partition_outcomes", "gpu_billing_audit", "legacy_billing_comparison",
     "job_size_distribution", "cpu_efficiency", "array_job_usage", "reservation_usage",
     "exit_code_summary", "approx_elapsed_quantiles", "approx_distinct_users", "partition_hours",
+    "typed_gpu_billing",
 ]
 REDUCING_RUN_REPORTS = ["run_metrics", "event_log_metrics_job", "task_duration_quantiles",
                         "stage_skew_report", "run_statistics_job", "config_speedup"]

@@ -135,3 +135,33 @@ def test_durations_on_odd_text(spark):
     expected = [v for _, v in cases] + [None]
     assert all((g is None and e is None) or (g is not None and e is not None and abs(g - e) < 1e-6)
                for g, e in zip(got, expected)), got
+
+
+def test_typed_gpu_billing_by_hand(spark):
+    """Only GPU rows stating their count solely as gres/gpu:<type>=N count;
+    they are billed nodes x 4 and would be billed N."""
+    from fixtures import job_record
+    from usagelens.operators.breakdowns import typed_gpu_billing
+    from usagelens.sources.tables import JOB_RECORDS_SCHEMA
+    rows = [
+        job_record("Apr", "1", 3600, "f1", 32, 2, "large-a100", "COMPLETED",
+                   "cpu=32,gres/gpu:a100=1,node=2"),               # billed 8, states 1
+        job_record("Apr", "2", 1800, "f1", 32, 1, "large-a100", "FAILED",
+                   "gres/gpu:a100=2"),                             # billed 4, states 2
+        job_record("Apr", "3", 3600, "f1", 32, 1, "large-a100", "COMPLETED",
+                   "gres/gpu=2,gres/gpu:a100=2"),                  # plain form: not counted
+        job_record("Apr", "4", 3600, "f1", 32, 1, "large-a100", "COMPLETED", None),
+        job_record("Apr", "5", 3600, "f1", 32, 1, "large-a100", "COMPLETED",
+                   "gres/gpu:a100=x"),                             # no count stated
+        job_record("Apr", "6", 3600, "f1", 32, 1, "normal-x86", "COMPLETED",
+                   "gres/gpu:a100=3"),                             # not a GPU partition
+        job_record("May", "7", None, "f1", 32, 3, "arm-a100", "COMPLETED",
+                   "gres/gpu:h100=4"),                             # no run time
+    ]
+    jobs = enriched_job_rows(spark.createDataFrame(rows, JOB_RECORDS_SCHEMA))
+    got = {(r.period, r.Partition): tuple(r)[2:] for r in typed_gpu_billing(jobs).collect()}
+    assert got == {
+        ("Apr", "large-a100"): (2, 3, 12, (3600 * 8 + 1800 * 4) / 3600, (3600 + 1800 * 2) / 3600,
+                                (3600 * 8 + 1800 * 4 - 3600 - 3600) / 3600),
+        ("May", "arm-a100"): (1, 4, 12, 0.0, 0.0, 0.0),
+    }

@@ -18,6 +18,9 @@ _DURATION = r"^(?:(?:\d+-)?\d+:\d+:\d+(?:\.\d+)?|\d+:\d+(?:\.\d+)?)$"
 # First GPU count in an AllocTRES list, as in "gres/gpu=4".
 GPU_COUNT_PATTERN = r"gres/gpu=(\d+)"
 
+# First GPU count stated with a GPU type, as in "gres/gpu:a100=4".
+TYPED_GPU_COUNT_PATTERN = r"gres/gpu:[^=,]+=(\d+)"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -110,6 +113,11 @@ def gpu_count(tres: Column | str) -> Column:
     return F.regexp_extract(_col(tres), GPU_COUNT_PATTERN, 1).try_cast("bigint")
 
 
+def typed_gpu_count(tres: Column | str) -> Column:
+    """N of the first 'gres/gpu:<type>=N' in AllocTRES, NULL when absent."""
+    return F.regexp_extract(_col(tres), TYPED_GPU_COUNT_PATTERN, 1).try_cast("bigint")
+
+
 def billing_units(partition: Column | str, tres: Column | str, nodes: Column | str,
                   policy: SitePolicy = DEFAULT_POLICY) -> Column:
     """Current billing units: on GPU partitions the node count when AllocTRES

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.jobs import (
-    array_master, duration_seconds, gpu_billing_rule, is_gpu_partition, size_band,
+    GPU_COUNT_PATTERN, array_master, duration_seconds, gpu_billing_rule, is_gpu_partition,
+    size_band, typed_gpu_count,
 )
 from usagelens.operators.jobs import ENRICHED_JOBS_SQL, hours_of
 from usagelens.policy import DEFAULT_POLICY, SitePolicy
@@ -79,6 +80,32 @@ def gpu_billing_audit(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> D
                  hours_of(F.sum("billed_seconds")).alias("hours")))
 
 
+def typed_gpu_billing(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+    """GPU jobs whose AllocTRES states the GPU count only with a type
+    ('gres/gpu:a100=4', no plain 'gres/gpu=N'), which the billing rule bills
+    by the four-GPU fallback: per period and partition, how many such jobs,
+    the GPUs stated against the GPUs billed, and the hours billed against
+    the hours their stated count would give."""
+    tres = F.col("AllocTRES")
+    typed = (jobs.filter(is_gpu_partition("Partition", policy) & tres.isNotNull()
+                         & ~tres.rlike(GPU_COUNT_PATTERN))
+             .select("period", "Partition", "ElapsedRaw", "units", "billed_seconds",
+                     typed_gpu_count("AllocTRES").alias("stated"))
+             .filter(F.col("stated").isNotNull()))
+    stated_seconds = F.try_multiply(F.col("ElapsedRaw"), F.col("stated"))
+    zero = F.lit(0).cast("bigint")
+    totals = (typed.groupBy("period", "Partition")
+              .agg(_count().alias("jobs"),
+                   F.sum("stated").alias("gpus_stated"), F.sum("units").alias("gpus_billed"),
+                   F.coalesce(F.sum("billed_seconds"), zero).alias("_billed"),
+                   F.coalesce(F.sum(stated_seconds), zero).alias("_stated")))
+    return totals.select(
+        "period", "Partition", "jobs", "gpus_stated", "gpus_billed",
+        (F.col("_billed") / 3600.0).alias("billed_hours"),
+        (F.col("_stated") / 3600.0).alias("stated_hours"),
+        ((F.col("_billed") - F.col("_stated")) / 3600.0).alias("difference_hours"))
+
+
 def legacy_billing_comparison(jobs: DataFrame) -> DataFrame:
     """Billed hours under the current GPU rule against the older CPU-based
     rule, per period and cluster."""
@@ -368,3 +395,22 @@ SELECT month_no, cluster, Partition, jobs, seconds / 3600.0 AS hours,
          AS share_of_cluster_hours
 FROM per
 """
+
+TYPED_GPU_BILLING_SQL = ENRICHED_JOBS_SQL + r""",
+typed AS (
+  SELECT period, Partition, ElapsedRaw, units, billed_seconds,
+         TRY_CAST(NULLIF(regexp_extract(AllocTRES, 'gres/gpu:[^=,]+=(\d+)', 1), '') AS BIGINT)
+           AS stated
+  FROM jobs
+  WHERE contains(Partition, 'a100') AND AllocTRES IS NOT NULL
+    AND NOT regexp_matches(AllocTRES, 'gres/gpu=(\d+)')
+)
+SELECT period, Partition, count(*) AS jobs, CAST(sum(stated) AS BIGINT) AS gpus_stated,
+       CAST(sum(units) AS BIGINT) AS gpus_billed,
+       coalesce(sum(billed_seconds), 0) / 3600.0 AS billed_hours,
+       coalesce(sum(ElapsedRaw * stated), 0) / 3600.0 AS stated_hours,
+       (coalesce(sum(billed_seconds), 0) - coalesce(sum(ElapsedRaw * stated), 0)) / 3600.0
+         AS difference_hours
+FROM typed WHERE stated IS NOT NULL
+GROUP BY period, Partition
+"""

@@ -121,6 +121,10 @@ def job_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.job_size_distribution(enriched_jobs(spark, data_dir))
 
 
+def typed_gpu_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.typed_gpu_billing(enriched_jobs(spark, data_dir))
+
+
 def partition_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.partition_hours(enriched_jobs(spark, data_dir))
 
