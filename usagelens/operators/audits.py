@@ -103,9 +103,26 @@ def repeated_hashes(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> Dat
             .filter(F.col("_n") > 1).select("_hash"))
 
 
+def _flagged(jobs: DataFrame, repeated: DataFrame | None, policy: SitePolicy) -> DataFrame:
+    """Rows with reason, ``_hash`` and ``_shared`` (True when another clean
+    row has the same hash, else NULL)."""
+    shared = (repeated if repeated is not None else repeated_hashes(jobs, policy)) \
+        .select("_hash", F.lit(True).alias("_shared"))
+    return _with_hash(jobs, policy).join(shared, "_hash", "left")
+
+
+def hash_candidates(jobs: DataFrame, repeated: DataFrame | None = None,
+                    policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The rows that share a hash with another clean row: the only rows the
+    quarantine compares exactly, usually few. A caller may write them once
+    and pass them back to ``quarantine_reasons``."""
+    return _flagged(jobs, repeated, policy).filter(F.col("_shared"))
+
+
 def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
                        policy: SitePolicy = DEFAULT_POLICY,
-                       repeated: DataFrame | None = None) -> DataFrame:
+                       repeated: DataFrame | None = None,
+                       candidates: DataFrame | None = None) -> DataFrame:
     """Job rows with ``reason``: the first failing check, or 'repeated_row'
     for all but one of each group of equal rows, or NULL for clean rows.
 
@@ -121,13 +138,14 @@ def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
 
     ``repeated`` is ``repeated_hashes(jobs)``, passed in when the caller has
     written it and checked its size (then marked for broadcast, so no job
-    row is shuffled to find the copies); computed here otherwise."""
+    row is shuffled to find the copies); computed here otherwise.
+    ``candidates`` is ``hash_candidates(jobs, repeated)`` as written by the
+    caller, so the exact comparison reads that small table instead of
+    scanning the job rows twice more; computed here otherwise."""
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    hashed = _with_hash(jobs, policy)
-    shared = (repeated if repeated is not None else repeated_hashes(jobs, policy)) \
-        .select("_hash", F.lit(True).alias("_shared"))
-    flagged = hashed.join(shared, "_hash", "left")
-    candidates = flagged.filter(F.col("_shared"))
+    flagged = _flagged(jobs, repeated, policy)
+    if candidates is None:
+        candidates = flagged.filter(F.col("_shared"))
     keepers = (candidates.groupBy(*ROW_COLUMNS)
                .agg(F.min(F.struct(*[F.col(c) for c in ids])).alias("_k"))
                .select(*[F.col("_k")[c].alias(c) for c in ids], F.lit(True).alias("_keeper")))

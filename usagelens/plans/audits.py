@@ -92,7 +92,15 @@ def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     audits.repeated_hashes(rows).write.mode("overwrite").parquet(repeated_path)
     repeated = broadcast_if_written_small(
         spark.read.schema("_hash bigint").parquet(repeated_path), repeated_path)
-    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"), repeated=repeated)
+    # The rows sharing a hash are written once too, so choosing a keeper
+    # among copies reads that small table; the job rows are scanned once
+    # more only to write the two tables.
+    candidates_path = table_path(spark, "repeated_row_candidates")
+    candidates = audits.hash_candidates(rows, repeated)
+    candidates.write.mode("overwrite").parquet(candidates_path)
+    written = spark.read.schema(candidates.schema).parquet(candidates_path)
+    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"), repeated=repeated,
+                                           candidates=written)
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     path = quality_path(spark)
     (classified.select(*columns, "reason", status.alias("status"))
