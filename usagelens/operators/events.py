@@ -261,6 +261,25 @@ def event_log_quarantine(lines: DataFrame) -> DataFrame:
                     (F.col("lines") - F.col("events")).alias("bad_lines"), "truncated"))
 
 
+def quarantine_summary(lines: DataFrame, bad: DataFrame) -> DataFrame:
+    """``event_log_quarantine`` from the lines and their already found bad
+    lines (``bad_event_lines`` output, often written as a table): line counts
+    and each file's last line number need no parsing, and the bad lines are
+    few, so the lines are parsed only once in all. A file is truncated when
+    its highest bad line number is its highest line number (rows that share
+    a line number are copies, so they are bad or good together)."""
+    per_file = (lines.groupBy("log_path")
+                .agg(F.count(F.lit(1)).alias("lines"), F.max("line_no").alias("_last")))
+    bad_per_file = (bad.groupBy("log_path")
+                    .agg(F.count(F.lit(1)).alias("_bad"), F.max("line_no").alias("_last_bad")))
+    bad_lines = F.coalesce(F.col("_bad"), F.lit(0).cast("bigint"))
+    return (per_file.join(bad_per_file, "log_path", "left")
+            .select("log_path", run_id_of("log_path").alias("run_id"), "lines",
+                    (F.col("lines") - bad_lines).alias("events"), bad_lines.alias("bad_lines"),
+                    F.coalesce(F.col("_last_bad") == F.col("_last"), F.lit(False))
+                    .alias("truncated")))
+
+
 # --- reference SQL -----------------------------------------------------------
 # EVENTS_SQL is the shared prefix: every line as "ev" with its parsed fields.
 

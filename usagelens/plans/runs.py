@@ -37,11 +37,14 @@ def stage_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, usable and broken lines. The broken lines themselves are
-    written aside, with path and line number, as the ``bad_event_lines`` table."""
+    written aside, with path and line number, as the ``bad_event_lines``
+    table; the per-file figures are then counted from the lines and that
+    table, so each line is parsed once."""
     lines = read_event_log_lines(spark, data_dir)
-    events.bad_event_lines(lines).write.mode("overwrite").parquet(
-        table_path(spark, "bad_event_lines"))
-    return events.event_log_quarantine(lines)
+    bad_path = table_path(spark, "bad_event_lines")
+    bad = events.bad_event_lines(lines)
+    bad.write.mode("overwrite").parquet(bad_path)
+    return events.quarantine_summary(lines, spark.read.schema(bad.schema).parquet(bad_path))
 
 
 def read_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
