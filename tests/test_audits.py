@@ -107,7 +107,7 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     from usagelens.sources.tables import read_job_records
     data_dir = f"{data_root}/odd"
     quarantined = quarantine_job_records(spark, data_dir)
-    clean = read_clean(spark, quality_path(spark))
+    clean = read_clean(spark, quality_path(spark, data_dir))
     jobs = job_rows(read_job_records(spark, data_dir)).select(*ROW_COLUMNS)
     key = lambda r: tuple(r[c] for c in ROW_COLUMNS)
     everything = collections.Counter(key(r) for r in jobs.collect())
@@ -119,7 +119,7 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     repeated = quarantined.filter(F.col("reason") == "repeated_row").collect()
     assert all(clean_rows[key(r)] == 1 for r in repeated)
     # Each status folder is a table a reader can open on its own.
-    folder = quality_path(spark)
+    folder = quality_path(spark, data_dir)
     assert spark.read.parquet(f"{folder}/status=clean").count() == clean.count()
     assert spark.read.parquet(f"{folder}/status=quarantined").count() == quarantined.count()
 

@@ -118,11 +118,10 @@ def test_report_params_equal_the_written_macro_files(spark, data_root):
 def test_reports_share_the_written_enriched_table(spark, data_root):
     """Reports run from the written enriched table give the same rows as from
     the raw table, and a month filter opens only that month's folder."""
-    from usagelens.plans.audits import enrich_jobs, read_enriched_jobs
-    from usagelens.workspace import table_path
+    from usagelens.plans.audits import enrich_jobs, shared_enriched_jobs
     data_dir = f"{data_root}/sf0.001"
     enrich_jobs(spark, data_dir)
-    shared = read_enriched_jobs(spark, table_path(spark, "enriched_jobs"))
+    shared = shared_enriched_jobs(spark, data_dir)
     requests = read_report_requests(spark, data_dir)
     from_table = sorted(tuple(r) for r in usage_report(shared, requests).collect())
     assert from_table == sorted(tuple(r) for r in job_reports.usage_report(spark, data_dir).collect())

@@ -11,7 +11,7 @@ from usagelens.operators import audits
 from usagelens.operators.jobs import enriched_job_rows, job_rows
 from usagelens.operators.sizing import broadcast_if_written_small
 from usagelens.sources.tables import JOB_RECORDS_SCHEMA, read_job_records
-from usagelens.workspace import table_path
+from usagelens.workspace import current_version, fresh_path, publish, table_path, version_path
 
 ENRICHED_COLUMNS = ("JobID", "JobIDRaw", "source_file", "period", "estate", "outcome",
                     "cluster", "agency", "old_units", "units", "billed_seconds")
@@ -46,19 +46,28 @@ def read_enriched_jobs(spark: SparkSession, path: str) -> DataFrame:
 
 def enrich_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched job table that later reports share, and return it
-    as written."""
-    path = table_path(spark, "enriched_jobs")
+    as written. ``shared_enriched_jobs`` finds it again, in any session."""
+    path = version_path(table_path(spark, "enriched_jobs", data_dir))
     write_enriched_jobs(enriched_job_rows(read_job_records(spark, data_dir)), path)
+    publish(spark, path)
     return read_enriched_jobs(spark, path).select(*ENRICHED_COLUMNS)
 
 
+def shared_enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table last written for ``data_dir``; an error if there is none."""
+    path = current_version(spark, table_path(spark, "enriched_jobs", data_dir))
+    if path is None:
+        raise FileNotFoundError(f"enrich_jobs has not been run for {data_dir}")
+    return read_enriched_jobs(spark, path)
+
+
 def duplicate_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated job ids. The list of repeated ids is written first, so its
     exact size is known: under the bound it is broadcast and only rows of
     repeated ids are ever shuffled; above it the join sort-merges, with
     skewed ids split."""
     jobs = job_rows(read_job_records(spark, data_dir))
-    ids_path = table_path(spark, "repeated_job_ids")
+    ids_path = fresh_path(spark, "repeated_job_ids")
     audits.repeated_job_ids(jobs).write.mode("overwrite").parquet(ids_path)
     repeated = broadcast_if_written_small(
         spark.read.schema("JobIDRaw bigint").parquet(ids_path), ids_path)
@@ -88,23 +97,24 @@ def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     # The repeated-hash list is written first, so its exact size is known:
     # under the bound it is broadcast and no job row is shuffled to find
     # copies; above it the join sort-merges, with skewed hashes split.
-    repeated_path = table_path(spark, "repeated_row_hashes")
+    repeated_path = fresh_path(spark, "repeated_row_hashes")
     audits.repeated_hashes(rows).write.mode("overwrite").parquet(repeated_path)
     repeated = broadcast_if_written_small(
         spark.read.schema("_hash bigint").parquet(repeated_path), repeated_path)
     # The rows sharing a hash are written once too, so choosing a keeper
     # among copies reads that small table; the job rows are scanned once
     # more only to write the two tables.
-    candidates_path = table_path(spark, "repeated_row_candidates")
+    candidates_path = fresh_path(spark, "repeated_row_candidates")
     candidates = audits.hash_candidates(rows, repeated)
     candidates.write.mode("overwrite").parquet(candidates_path)
     written = spark.read.schema(candidates.schema).parquet(candidates_path)
     classified = audits.quarantine_reasons(rows, ("row_file", "row_index"), repeated=repeated,
                                            candidates=written)
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
-    path = quality_path(spark)
+    path = version_path(table_path(spark, "job_record_quality", data_dir))
     (classified.select(*columns, "reason", status.alias("status"))
      .write.mode("overwrite").partitionBy("status").parquet(path))
+    publish(spark, path)
     return read_quarantined(spark, path)
 
 
@@ -117,9 +127,9 @@ QUALITY_SCHEMA = T.StructType(JOB_RECORDS_SCHEMA.fields + [
     T.StructField("status", T.StringType(), True)])
 
 
-def quality_path(spark: SparkSession) -> str:
-    """Where ``quarantine_job_records`` writes the clean and quarantined tables."""
-    return table_path(spark, "job_record_quality")
+def quality_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Where ``quarantine_job_records`` last wrote the clean and quarantined tables."""
+    return current_version(spark, table_path(spark, "job_record_quality", data_dir))
 
 
 def read_quality(spark: SparkSession, path: str, status: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from usagelens.sources.macros import read_macro_files, write_macros
 from usagelens.sources.tables import (
     read_job_records, read_published_macros, read_report_requests,
 )
-from usagelens.workspace import table_path
+from usagelens.workspace import copy_file, publish, table_path, version_path, written_files
 
 
 def build_report_files(jobs: DataFrame, requests: DataFrame, out_path: str,
@@ -25,15 +27,46 @@ def build_report_files(jobs: DataFrame, requests: DataFrame, out_path: str,
 
 def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report macros of every requested month, written as one macro file
-    per request, and returned as read back from those files."""
-    out_path = table_path(spark, "report_macros")
+    per request, and returned as read back.
+
+    The files have fixed names, ``report_folder(...)/<request_id>.tex``, so a
+    document can include them; a rerun, in this session or a later one, replaces
+    them."""
+    home = report_folder(spark, data_dir)
+    out_path = version_path(home)
     build_report_files(enriched_job_rows(read_job_records(spark, data_dir)),
                        read_report_requests(spark, data_dir), out_path)
+    for file in written_files(spark, out_path):
+        request = file.rsplit("/", 2)[1].removeprefix("request_id=")
+        copy_file(spark, file, f"{home}/{request}.tex")
+    publish(spark, out_path)
     written = read_macro_files(spark, out_path)
     return written.select(F.col("request_id").cast("bigint").alias("request_id"),
                           "name", "value")
 
 
+def report_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the report files of ``data_dir`` lie."""
+    return table_path(spark, "report_macros", data_dir)
+
+
+def default_report_job(spark: SparkSession, data_dir: str, today: datetime.date | None = None,
+                       file_name: str = "params.tex") -> DataFrame:
+    """The report of the calendar month before ``today`` (the current date if
+    not given), written as one file with exactly the given name in
+    ``report_folder`` and returned as (name, value)."""
+    home = report_folder(spark, data_dir)
+    out_path = version_path(home)
+    last_month = (today or datetime.date.today()).replace(day=1) - datetime.timedelta(days=1)
+    request = spark.range(1).select(
+        F.lit(1).cast("bigint").alias("request_id"), F.lit(last_month.year).alias("year"),
+        F.lit(last_month.month).alias("month"), F.lit(None).cast("date").alias("start"))
+    build_report_files(enriched_job_rows(read_job_records(spark, data_dir)), request, out_path)
+    for file in written_files(spark, out_path):
+        copy_file(spark, file, f"{home}/{file_name}")
+    return read_macro_files(spark, out_path).select("name", "value")
+
+
 def usage_report_from_exports(spark: SparkSession, exports_root: str, requests: DataFrame,
                               out_path: str, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """The report job over raw exports: every file below ``exports_root``
@@ -56,7 +89,8 @@ def parse_published_macros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return macros.compare_reports(parse_published_macros(spark, data_dir))
+    return macros.compare_reports(parse_published_macros(spark, data_dir),
+                                  read_published_macros(spark, data_dir))
 
 
 def compare_with_published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +99,5 @@ def compare_with_published(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_report_requests(spark, data_dir)
     computed = report.report_macros(enriched_job_rows(read_job_records(spark, data_dir)),
                                     requests)
-    return macros.compare_with_published(parse_published_macros(spark, data_dir),
-                                         computed, requests)
+    return macros.compare_with_published(parse_published_macros(spark, data_dir), computed,
+                                         requests, read_published_macros(spark, data_dir))

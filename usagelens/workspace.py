@@ -94,6 +94,36 @@ def current_version(spark: SparkSession, home: str) -> str | None:
     return max(found)[1] if found else None
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one small written file to a fixed name, replacing its earlier content."""
+    fs, origin = _filesystem(spark, source)
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, origin, fs, jvm.org.apache.hadoop.fs.Path(target), False, True,
+        spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def written_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files Spark wrote anywhere below ``folder`` at most one level down."""
+    fs, _ = _filesystem(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [*(fs.globStatus(path(f"{folder}/part-*")) or []), *(fs.globStatus(path(f"{folder}/*/part-*")) or [])]
+    return sorted(f.getPath().toString() for f in found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files rather than a single file."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Changes whenever the file at ``path`` is replaced."""
+    fs, hadoop_path = _filesystem(spark, path)
+    status = fs.getFileStatus(hadoop_path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created itself (never an input)."""
     fs, hadoop_path = _filesystem(spark, path)
