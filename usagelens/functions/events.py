@@ -19,7 +19,6 @@ STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
 METRIC_EVENTS = (STAGE_SUBMITTED, STAGE_COMPLETED, TASK_END)
 
-CORRUPT_FIELD = "_corrupt_line"
 
 # Folder prefix of a rolled event log: eventlog_v2_<run>/events_<n>_<run>.
 ROLLED_PREFIX = "eventlog_v2_"
@@ -43,8 +42,6 @@ EVENT_SCHEMA = _struct(
     )),
 )
 
-_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
 # The fields of a task end that place it in its stage. Parsed apart from
 # EVENT_SCHEMA, so a stage id of an unexpected type never hides a task end
 # from the run totals.
@@ -68,20 +65,23 @@ def run_id_of(path: Column | str) -> Column:
     return F.when(rolled, folder.substr(start, F.length(folder))).otherwise(name)
 
 
-def parse_event(line: Column | str) -> Column:
-    """The narrow event struct of a line, with the line itself in the
-    corrupt-record field when it is not valid for the schema."""
-    return F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
-                                             "mode": "PERMISSIVE"})
+def parse_event(line: Column) -> Column:
+    """The narrow event struct of a line that is exactly one JSON object, else NULL.
+
+    The line is parsed as the first of two array elements. Text after the object, a
+    second object, single quotes, arrays and cut-off lines all break that form; an
+    object with a field of an unexpected type keeps its other fields."""
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), T.ArrayType(EVENT_SCHEMA),
+                          {"allowSingleQuotes": "false"})
+    alone = F.transform(F.array(wrapped), lambda found: F.when(
+        (F.size(found) == 2) & F.get(found, F.lit(1)).isNull(), F.get(found, F.lit(0))))
+    return F.get(alone, F.lit(0))
 
 
-def is_json_object_event(parsed: Column, line: Column | str) -> Column:
-    """True when the line is one JSON object. Lines the narrow parse accepts
-    need no second look; only rejected lines (cut off, arrays, scalars, or an
-    object with an unexpected field type) are checked again as plain JSON."""
-    return (F.when(parsed.isNull(), F.lit(False))
-            .when(parsed[CORRUPT_FIELD].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(line).isNotNull()))
+def has_text_event(line: Column) -> Column:
+    """Whether the top-level ``Event`` field of a JSON object is a string."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.Event", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))
 
 
 def event_fields(parsed: Column) -> dict[str, Column]:

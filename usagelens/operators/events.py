@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.events import (
     METRIC_EVENTS, STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, TASK_STAGE_SCHEMA, event_fields,
-    is_json_object_event, parse_event, run_id_of,
+    has_text_event, parse_event, run_id_of,
 )
 
 MB = 1024 * 1024
@@ -62,7 +62,7 @@ def parse_event_lines(lines: DataFrame, kinds=None, filtered: bool = False) -> D
         parsed = F.when(might_be(kinds), parsed)
     staged = lines.select("log_path", "line_no", "line",
                           (parsed_once(parsed) if filtered else parsed).alias("_ev"))
-    event_ok = is_json_object_event(F.col("_ev"), F.col("line"))
+    event_ok = F.col("_ev").isNotNull()
     fields = event_fields(F.col("_ev"))
     return staged.select(
         run_id_of("log_path").alias("run_id"), "log_path", "line_no", "line",
@@ -233,10 +233,8 @@ def stage_skew_report(lines: DataFrame, accuracy: int = GROUP_QUANTILE_ACCURACY)
 
 
 def _usable(parsed: DataFrame) -> Column:
-    # An event needs a string Event field: the narrow parse renders other
-    # JSON types as text, so the raw line is checked for a quoted value too.
-    return (F.col("is_event") & F.col("event").isNotNull()
-            & F.col("line").rlike(r'"Event"\s*:\s*"'))
+    # The narrow parse renders other JSON types as text, so the type is checked.
+    return F.col("is_event") & F.col("event").isNotNull() & has_text_event(F.col("line"))
 
 
 def bad_event_lines(lines: DataFrame) -> DataFrame:
