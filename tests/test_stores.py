@@ -36,13 +36,10 @@ def test_merge_replaces_a_files_contribution(spark, scratch):
     expected_smaller = _rows(monthly_summary(enriched_job_rows(rest.unionByName(smaller))))
     assert _rows(read_monthly_summary_store(spark, store).select(*_cols())) == expected_smaller
 
-    # A re-delivery with no job rows at all clears the file's contribution.
-    merge_monthly_summary(smaller.limit(0), store)
-    merge_monthly_summary(spark.createDataFrame(
-        [job_record("Apr", "99", 1, "f1", 1, 1, "x", "COMPLETED", None,
-                    source_file="2025/jobs_Apr.txt", JobIDRaw=None)], JOB_RECORDS_SCHEMA)
-        .filter("JobID = 'none'"), store)
-    assert _rows(read_monthly_summary_store(spark, store).select(*_cols())) == expected_smaller
+    # An emptied export has no rows, so it is named; its contribution goes.
+    merge_monthly_summary(smaller.limit(0), store, ["2025/jobs_Apr.txt"])
+    assert _rows(read_monthly_summary_store(spark, store).select(*_cols())) == \
+        _rows(monthly_summary(enriched_job_rows(rest)))
 
 
 def _cols():

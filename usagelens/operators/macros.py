@@ -19,10 +19,6 @@ MACRO_LINE = r"(?s)^\\def\\([A-Za-z]+)\{(.*)\}$"
 RELATIVE_TOLERANCE = 1e-6
 
 
-def macro_name(line: Column) -> Column:
-    return F.regexp_extract(line, MACRO_LINE, 1)
-
-
 def parse_macro_lines(lines: DataFrame, file_col: str = "report_file") -> DataFrame:
     """One row per file and macro name; when a file defines a name twice the
     definition with the higher line_no wins. Other lines are ignored."""
@@ -63,8 +59,14 @@ def compare_values(left: DataFrame, right: DataFrame, keys, value: str = "value"
     return both.filter(differ).select(*key_cols, "left_value", "right_value")
 
 
+def _number(text: Column) -> Column:
+    """The value of a plain decimal number, else NULL (``12d`` is text)."""
+    plain = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, text.try_cast("double"))
+
+
 def _differ(reference: Column, other: Column, tolerance: float) -> Column:
-    ref_num, other_num = reference.try_cast("double"), other.try_cast("double")
+    ref_num, other_num = _number(reference), _number(other)
     both_numbers = ref_num.isNotNull() & other_num.isNotNull()
     scale = F.greatest(F.lit(1.0), F.abs(ref_num))
     return (F.when(reference.isNull() | other.isNull(), reference.isNull() != other.isNull())
@@ -72,12 +74,13 @@ def _differ(reference: Column, other: Column, tolerance: float) -> Column:
             .otherwise(reference != other))
 
 
-def compare_reports(macros: DataFrame) -> DataFrame:
+def compare_reports(macros: DataFrame, lines: DataFrame) -> DataFrame:
     """Macro values that differ between versions of a report in one folder.
     The base of a folder is its file with the smallest name; every other file
-    is compared with it, name by name (case-sensitive)."""
+    is compared with it, name by name (case-sensitive). The files are those of
+    ``lines``, so one that defines no macro is compared too."""
     folder = F.regexp_extract("report_file", r"^(.*)/[^/]*$", 1)
-    files = macros.select(folder.alias("folder"), "report_file").distinct()
+    files = lines.select(folder.alias("folder"), "report_file").distinct()
     bases = files.groupBy("folder").agg(F.min("report_file").alias("base_file"))
     pairs = (files.join(bases, "folder").filter(F.col("report_file") != F.col("base_file"))
              .select("report_file", "base_file"))
@@ -97,13 +100,14 @@ def report_month_of(path: Column) -> tuple[Column, Column]:
             F.regexp_extract(path, pattern, 2).try_cast("int"))
 
 
-def compare_with_published(published: DataFrame, computed: DataFrame,
-                           requests: DataFrame) -> DataFrame:
+def compare_with_published(published: DataFrame, computed: DataFrame, requests: DataFrame,
+                           lines: DataFrame) -> DataFrame:
     """Every macro that differs between a published file and the rebuilt
     report of each request for the same year and month (requests with a
-    custom start are not comparable and are skipped)."""
+    custom start are not comparable and are skipped). Published files are those of
+    ``lines``, also when they define no macro."""
     year, month = report_month_of(F.col("report_file"))
-    files = (published.select("report_file").distinct()
+    files = (lines.select("report_file").distinct()
              .select("report_file", year.alias("year"), month.alias("month")))
     plain = (requests.filter(F.col("start").isNull())
              .select("request_id", "year", "month"))
@@ -138,7 +142,8 @@ SELECT report_file, name, value, line_no FROM macros
 
 COMPARE_REPORTS_SQL = PARSED_MACROS_SQL + r""",
 files AS (
-  SELECT DISTINCT regexp_extract(report_file, '^(.*)/[^/]*$', 1) AS folder, report_file FROM macros
+  SELECT DISTINCT regexp_extract(report_file, '^(.*)/[^/]*$', 1) AS folder, report_file
+  FROM published_macros
 ), pairs AS (
   SELECT f.report_file, b.base_file FROM files f
   JOIN (SELECT folder, min(report_file) AS base_file FROM files GROUP BY folder) b

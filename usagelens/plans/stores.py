@@ -61,10 +61,13 @@ def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
 
 # --- monthly summary store ----------------------------------------------------
 
-def merge_monthly_summary(records: DataFrame, store: str) -> None:
+def merge_monthly_summary(records: DataFrame, store: str,
+                          delivered_files: list[str] | None = None) -> None:
     """Merge delivered export lines (``job_records`` shape) into the store
     under ``store``: each delivered file's contribution replaces its earlier
-    one, then the summary table is rebuilt from all contributions."""
+    one, then the summary table is rebuilt from all contributions. Name the delivered
+    files in ``delivered_files``, so that one without any rows left clears its earlier
+    contribution; by default they are those with rows."""
     jobs = enrich_jobs(job_rows(records))
     contributions = (jobs.groupBy("source_file", *SUMMARY_KEYS)
                      .agg(F.count(F.lit(1)).alias("job_count"),
@@ -72,7 +75,11 @@ def merge_monthly_summary(records: DataFrame, store: str) -> None:
                      .withColumn("is_marker", F.lit(False)))
     # One marker row per delivered file, so a file that now brings no job
     # rows still clears its earlier contribution.
-    markers = (records.select("source_file").distinct()
+    files = records.select("source_file")
+    if delivered_files:
+        names = F.array(*[F.lit(name) for name in delivered_files])
+        files = files.union(records.sparkSession.range(1).select(F.explode(names)))
+    markers = (files.distinct()
                .select("source_file", F.lit(True).alias("is_marker"),
                        *[F.lit(None).cast(f.dataType).alias(f.name)
                          for f in _CONTRIBUTION_SCHEMA.fields

@@ -12,7 +12,7 @@ import re
 from functools import reduce
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,19 @@ def _relative_path(path, root: str | None):
     return F.regexp_replace(path, prefix, "")
 
 
+def file_path() -> Column:
+    """The path of the file a row was read from, as it is named on disk; Spark
+    reports it with spaces and other signs percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def with_period(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY,
                 relative_to: str | None = None) -> DataFrame:
     """Tag rows of a file scan with ``source_file``, ``period`` and ``month_no``
     taken from the file name. Uses the scan's ``_metadata`` column, which
     (unlike ``input_file_name()``) keeps file pruning on month filters.
     ``source_file`` is the full path, or the path below ``relative_to``."""
-    path = F.col("_metadata.file_path")
+    path = file_path()
     return jobs.select(
         *ACCOUNTING_COLUMNS,
         _relative_path(path, relative_to).alias("source_file"),
@@ -88,12 +94,13 @@ def read_jobs_glob(spark: SparkSession, pattern: str,
 
 def union_jobs(*tables: DataFrame) -> DataFrame:
     """Append job tables, keeping duplicates. Each table is first cast to the
-    fixed schema so types that drifted between files cannot break the union;
+    fixed schema so types that drifted between files cannot break the union (a
+    text value in a number column becomes NULL);
     a column a table lacks is NULL (never resolved to a function of the same
     name, such as ``User``)."""
     def conform(df: DataFrame) -> DataFrame:
         extra = [c for c in df.columns if c not in ACCOUNTING_COLUMNS]
-        fixed = [(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        fixed = [(df[f.name] if f.name in df.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
                  for f in JOB_SCHEMA.fields]
         return df.select(*fixed, *extra)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.sources.jobs import file_path
+
 _LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
@@ -29,7 +31,7 @@ def _read_lines(spark: SparkSession, paths: list[str] | str, path_col: str) -> D
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.schema(_LINE_SCHEMA).option("recursiveFileLookup", True).text(paths)
     positioned = text.select(
-        F.col("_metadata.file_path").alias(path_col),
+        file_path().alias(path_col),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),

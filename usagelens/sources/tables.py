@@ -29,6 +29,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_manifest": _schema(("config", _S), ("run_id", _S), ("driver_log", _S)),
     "report_requests": _schema(("request_id", _L), ("year", _I), ("month", _I),
                                ("start", T.DateType())),
+    "job_times": _schema(("JobIDRaw", _L), ("Submit", _L), ("Start", _L), ("End", _L)),
+    "account_grants": _schema(("grant_id", _L), ("Account", _S), ("granted_hours", T.DoubleType()),
+                              ("valid_from", T.DateType()), ("valid_to", T.DateType())),
     "published_macros": _schema(("report_file", _S), ("line_no", _L), ("line", _S)),
 }
 
