@@ -55,13 +55,6 @@ def enriched_job_rows(records: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -
     return enrich_jobs(job_rows(records, policy), policy)
 
 
-def persist_jobs(jobs: DataFrame) -> DataFrame:
-    """Keep enriched rows in memory, spilling to disk, so several reports
-    share one read. Blocks lost with an executor are recomputed from the
-    scan; the caller unpersists when done."""
-    return jobs.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # --- filters ------------------------------------------------------------------
 
 def filter_periods(jobs: DataFrame, months: list[int] | list[str]) -> DataFrame:
@@ -71,21 +64,6 @@ def filter_periods(jobs: DataFrame, months: list[int] | list[str]) -> DataFrame:
     return jobs.filter(F.col(column).isin(months))
 
 
-def exclude_agency(jobs: DataFrame, agency: str = "LOCAL") -> DataFrame:
-    """Jobs not charged to ``agency`` (by default: externally funded jobs)."""
-    return jobs.filter(F.col("agency") != agency)
-
-
-def select_agency(jobs: DataFrame, agency: str = "EHPC") -> DataFrame:
-    """Rows of one agency, before or after grouping."""
-    return jobs.filter(F.col("agency") == agency)
-
-
-def select_cluster(totals: DataFrame, cluster: str) -> DataFrame:
-    """Rows of one cluster, typically after grouping."""
-    return totals.filter(F.col("cluster") == cluster)
-
-
 def funded(policy: SitePolicy = DEFAULT_POLICY) -> Column:
     return F.col("agency").isin(list(policy.funded_agencies))
 
@@ -154,5 +132,3 @@ FROM job_records WHERE source_file = '2025/jobs_Apr.txt'
 """
 
 
-def accounting_columns() -> list[str]:
-    return list(ACCOUNTING_COLUMNS)

@@ -143,13 +143,6 @@ def month_cluster_measures(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY)
 _SUMMED = ("completed_jobs", "failed_jobs", "jobs", "used_seconds", "ehpc_jobs", "ehpc_seconds")
 
 
-def assign_windows(summary: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each per-month row once for every report window containing its month
-    (0 to 3 per report). The per-month side is broadcast: it is bounded by
-    12 months x clusters."""
-    return windows.join(F.broadcast(summary), "month_no")
-
-
 def window_totals(jobs: DataFrame, requests: DataFrame,
                   policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """Report measures per request, window and cluster with billed time in
@@ -174,19 +167,6 @@ def usage_report(jobs: DataFrame, requests: DataFrame,
         hours_of(F.col("ehpc_seconds")).alias("ehpc_hours"))
 
 
-def fill_report_grid(usage: DataFrame, requests: DataFrame,
-                     policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Give every request, window and cluster a row, zeros where ``usage``
-    has none. ``usage_report`` already does this; this serves partial inputs."""
-    grid = (requests.select("request_id", F.explode(F.array(*[F.lit(w) for w in WINDOWS]))
-                            .alias("window"))
-            .withColumn("cluster", F.explode(_clusters_array(policy))))
-    measures = [c for c, _, _ in MEASURES]
-    joined = grid.join(usage, ["request_id", "window", "cluster"], "left")
-    return joined.select("request_id", "window", "cluster",
-                         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in measures])
-
-
 def utilisation_report(usage: DataFrame, calendar: DataFrame,
                        policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """Share of each cluster's node capacity that billed work used, per

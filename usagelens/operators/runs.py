@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.functions.events import TASK_END
 from usagelens.functions.events import run_id_of
 from usagelens.operators.events import EVENTS_SQL, _RUN_AGG_SQL, run_metrics
 
@@ -135,6 +136,52 @@ def run_manifest_audit(manifest: DataFrame, event_lines: DataFrame,
     return runs.select("run_id", F.explode(checks).alias("kind"))
 
 
+IDLE_BUCKET_MS = 60_000
+JOB_LINE = r"Job (\d+) finished: (.*), took (\d+(?:\.\d+)?(?:[eE][-+]?\d+)?) s"
+
+
+def run_idle_time(events: DataFrame) -> DataFrame:
+    """How long no task ran between a run's first launch and last finish, from
+    ``flatten_events`` rows.
+
+    Tasks are first reduced to one row per launch time. What earlier minutes of a run
+    still keep busy is worked out from one row per minute, so a long run is
+    spread over its minutes instead of being sorted in one place."""
+    tasks = (events.where((F.col("event") == TASK_END) & (F.col("finish_ms") > F.col("launch_ms")))
+             .groupBy("run_id", "launch_ms").agg(F.max("finish_ms").alias("finish_ms"))
+             .withColumn("minute", F.floor(F.col("launch_ms") / IDLE_BUCKET_MS)))
+    earlier = Window.partitionBy("run_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (tasks.groupBy("run_id", "minute").agg(F.max("finish_ms").alias("last"))
+               .withColumn("busy_until", F.max("last").over(earlier)).drop("last"))
+    before = Window.partitionBy("run_id", "minute").orderBy("launch_ms").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.greatest(F.col("launch_ms") - F.greatest(F.max("finish_ms").over(before), F.col("busy_until")), F.lit(0))
+    span = F.max("finish_ms") - F.min("launch_ms")
+    return (tasks.join(minutes, ["run_id", "minute"]).withColumn("gap", F.coalesce(gap, F.lit(0)))
+            .groupBy("run_id").agg(
+                (span / 1000.0).alias("span_s"), ((span - F.sum("gap")) / 1000.0).alias("busy_s"),
+                (F.sum("gap") / 1000.0).alias("idle_s"), F.count(F.when(F.col("gap") > 0, 1)).alias("gaps"),
+                (F.max("gap") / 1000.0).alias("longest_gap_s")))
+
+
+def call_site_times(manifest: DataFrame, driver_lines: DataFrame) -> DataFrame:
+    """Per configuration and code location, how often and how long its Spark jobs ran.
+    Of several lines for one job of a log, the last counts."""
+    found = driver_lines.where(F.col("line").rlike(JOB_LINE)).select(
+        "log_file", "line_no", F.regexp_extract("line", JOB_LINE, 1).cast("decimal(38,0)").alias("job"),
+        F.regexp_extract("line", JOB_LINE, 2).alias("call_site"),
+        F.regexp_extract("line", JOB_LINE, 3).cast("double").alias("took"))
+    jobs = (found.groupBy("log_file", "job").agg(F.max(F.struct("line_no", "call_site", "took")).alias("last"))
+            .select(F.col("log_file").alias("driver_log"), "last.call_site", "last.took"))
+    sites = (manifest.select("config", "driver_log").distinct().join(jobs, "driver_log")
+             .groupBy("config", "call_site", "driver_log").agg(
+                 F.count(F.lit(1)).alias("jobs"), F.sum("took").alias("total"), F.max("took").alias("longest"))
+             .groupBy("config", "call_site").agg(
+                 F.count(F.lit(1)).alias("runs"), F.sum("jobs").alias("jobs"),
+                 F.sum("total").alias("total_s"), F.max("longest").alias("max_s")))
+    whole = F.sum("total_s").over(Window.partitionBy("config"))
+    return sites.withColumn("share", F.try_divide("total_s", whole))
+
+
 # --- reference SQL -----------------------------------------------------------
 
 _RUN_TIMES_SQL = r"""

@@ -8,13 +8,16 @@ exports and enrichment are shared, so every report is one scan of
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.operators import breakdowns, report, usage
+from usagelens.functions.jobs import month_number, period_of
+from usagelens.operators import breakdowns, capacity, report, usage
 from usagelens.operators.jobs import enriched_job_rows, job_rows
 from usagelens.sources.jobs import ACCOUNTING_COLUMNS
-from usagelens.sources.tables import read_job_records, read_report_requests
+from usagelens.sources.tables import read_job_records, read_report_requests, read_table
 
 
 def enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +28,12 @@ def enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_jobs(spark: SparkSession, data_dir: str,
               source_file: str = "2025/jobs_Apr.txt") -> DataFrame:
     """The rows of one monthly export, with the 17 accounting columns as
-    exported. The table is read by its declared schema; a table whose
-    columns are not in the export order is an error."""
+    exported. A table whose stored columns are not in the export order is an
+    error."""
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/job_records.parquet").columns
+    if tuple(stored[:len(ACCOUNTING_COLUMNS)]) != ACCOUNTING_COLUMNS:
+        raise ValueError(f"job table columns {stored} are not in export order")
     records = read_job_records(spark, data_dir)
-    if tuple(records.columns[:len(ACCOUNTING_COLUMNS)]) != ACCOUNTING_COLUMNS:
-        raise ValueError(f"job table columns {records.columns} are not in export order")
     return (records.filter(F.col("source_file") == source_file)
             .select(*ACCOUNTING_COLUMNS))
 
@@ -40,6 +44,18 @@ def read_jobs_dir(spark: SparkSession, data_dir: str) -> DataFrame:
         *ACCOUNTING_COLUMNS, "source_file", "period", "month_no")
 
 
+def read_jobs_glob(spark: SparkSession, data_dir: str,
+                   pattern: str = "2025/jobs_*.txt") -> DataFrame:
+    """The rows of every export whose whole path matches ``pattern``, where ``*``
+    stands for any characters but ``/``, tagged as in ``read_jobs_dir``."""
+    parts = [re.escape(part) for part in pattern.split("*")]
+    matching = read_job_records(spark, data_dir).where(
+        F.col("source_file").rlike("^(?s:" + "[^/]*".join(parts) + r")\z"))
+    period = period_of("source_file")
+    return matching.select(*ACCOUNTING_COLUMNS, "source_file", period.alias("period"),
+                           month_number(period).alias("month_no"))
+
+
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.monthly_summary(enriched_jobs(spark, data_dir))
 
@@ -182,3 +198,15 @@ def report_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_macros(enriched_jobs(spark, data_dir),
                                 read_report_requests(spark, data_dir)).select(
         "request_id", "name", "value")
+
+
+def cluster_queue_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.cluster_queue_wait(enriched_jobs(spark, data_dir), read_table(spark, data_dir, "job_times"))
+
+
+def daily_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.daily_cluster_load(enriched_jobs(spark, data_dir), read_table(spark, data_dir, "job_times"))
+
+
+def allocation_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.allocation_burn(enriched_jobs(spark, data_dir), read_table(spark, data_dir, "account_grants"))

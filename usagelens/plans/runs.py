@@ -9,7 +9,7 @@ from usagelens.operators import events, runs
 from usagelens.sources.tables import (
     read_driver_log_lines, read_event_log_lines, read_run_manifest,
 )
-from usagelens.workspace import table_path
+from usagelens.workspace import fresh_path
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def event_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table; the per-file figures are then counted from the lines and that
     table, so each line is parsed once."""
     lines = read_event_log_lines(spark, data_dir)
-    bad_path = table_path(spark, "bad_event_lines")
+    bad_path = fresh_path(spark, "bad_event_lines")
     bad = events.bad_event_lines(lines)
     bad.write.mode("overwrite").parquet(bad_path)
     return events.quarantine_summary(lines, spark.read.schema(bad.schema).parquet(bad_path))
@@ -105,3 +105,11 @@ def attach_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.attach_run_times(events.run_metrics(read_event_log_lines(spark, data_dir)),
                                  read_run_manifest(spark, data_dir),
                                  runs.read_run_times(read_driver_log_lines(spark, data_dir)))
+
+
+def run_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_idle_time(events.flatten_events(read_event_log_lines(spark, data_dir)))
+
+
+def call_site_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.call_site_times(read_run_manifest(spark, data_dir), read_driver_log_lines(spark, data_dir))
