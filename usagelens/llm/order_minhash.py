@@ -193,8 +193,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = verified_links(texts, stage(candidate_pairs(texts), "near_candidates"))
     classes = connected_classes(links)
     narrow = stage(texts.drop("text"), "text_digests")
-    copies = narrow.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies = stage(narrow.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_texts")
     placed = narrow.join(copies, "digest", "left").withColumn("first", F.coalesce("first", "key"))
     return placed.join(classes.withColumnRenamed("key", "first"), "first", "left").select(
         "doc_id", "key", F.coalesce("class", "first").alias("class_id"))
