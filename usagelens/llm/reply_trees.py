@@ -58,19 +58,19 @@ def branches(messages: DataFrame) -> DataFrame:
     above = F.col("_node").alias("above")
     paths = stage(nodes.join(known, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("parent") == F.col("_node")), "left")
                   .select("tree", "node", above, F.array("node").alias("path"), "score"), "reply_paths")
-    unfinished, before = paths.where("above IS NOT NULL").count(), None
-    while unfinished and unfinished != before:
-        upper = paths.select(F.col("tree").alias("_tree"), F.col("node").alias("_node"),
-                             F.col("above").alias("_above"), F.col("path").alias("_path"), F.col("score").alias("_score"))
-        joined = paths.join(upper, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_node")), "left")
-        paths = stage(joined.select(
-            "tree", "node", F.col("_above").alias("above"),
-            F.concat(F.coalesce("_path", F.array().cast("array<bigint>")), "path").alias("path"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")), "reply_paths")
-        unfinished, before = paths.where("above IS NOT NULL").count(), unfinished
+    done, rest = paths.where("above IS NULL"), paths.where("above IS NOT NULL")
+    unfinished, before = rest.count(), None
+    while unfinished and unfinished != before:  # only paths that miss their root go on
+        upper = done.unionByName(rest).select(
+            F.col("tree").alias("_tree"), F.col("node").alias("_node"), F.col("above").alias("_above"),
+            F.col("path").alias("_path"), F.col("score").alias("_score"))
+        longer = stage(rest.join(upper, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_node"))).select(
+            "tree", "node", F.col("_above").alias("above"), F.concat("_path", "path").alias("path"),
+            (F.col("score") + F.col("_score")).alias("score")), "reply_paths")
+        done, rest = done.unionByName(longer.where("above IS NULL")), longer.where("above IS NOT NULL")
+        unfinished, before = rest.count(), unfinished
     answered = nodes.select(F.col("tree").alias("_tree"), F.col("parent").alias("_parent")).distinct()
-    return (paths.where("above IS NULL")
-            .join(answered, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("node") == F.col("_parent")), "left_anti")
+    return (done.join(answered, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("node") == F.col("_parent")), "left_anti")
             .select("tree", F.col("node").alias("leaf"), "path", (F.col("score") / F.size("path")).alias("score")))
 
 
