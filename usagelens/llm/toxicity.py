@@ -34,7 +34,7 @@ STEM_LETTERS = range(3, 9)
 MAX_STEMS = 500
 #: An insult stands in at least this share of the toxic documents, and this many times as
 #: often there as in clean ones.
-SPREAD, CONTRAST = 0.015, 25
+SPREAD, CONTRAST = 0.02, 25
 
 #: Closed word classes in English, German, French and Spanish, by symbol.
 WORD_CLASSES = {
@@ -171,8 +171,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
                           & ~in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD))
     picked = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    # near-copies of one toxic text would make its harmless words look like insults
+    words = F.array_distinct(F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(word)))
     sample = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-              .select(F.col("toxic").cast("long").alias("toxic"), "text").persist())
+              .select(F.col("toxic").cast("long").alias("toxic"), "text", F.slice(F.array_sort(words), 1, 8).alias("few"))
+              .dropDuplicates(["toxic", "few"]).select("toxic", "text").persist())
     toxic_rows = sample.where("toxic > 0").count()
     if not toxic_rows:
         sample.unpersist()
