@@ -1,4 +1,7 @@
 """Near-duplicates, repeated spans, benchmark passages, toxicity and language."""
+import random
+
+import numpy as np
 from documents import corpus, prose
 
 from usagelens.llm import decontamination, language_id, order_minhash, span_dedup, toxicity
@@ -20,6 +23,36 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert found[9] == found[10] == found[11] == (9,)
 
 
+def test_classes_equal_those_of_comparing_all_pairs(spark):
+    rng, docs = random.Random(11), {}
+    shared = prose(99, 60)   # in every text, so that unlike texts share sketches
+    for family in range(5):
+        words = (shared + " " + prose(family, 140)).split()
+        for _ in range(16):
+            for at in rng.sample(range(60, 200), 3):   # each text changes the one before it
+                words[at] = f"new{rng.random()}"
+            docs[len(docs)] = " ".join(words)
+    kmers = {i: np.unique(order_minhash.kmers(t), return_index=True) for i, t in docs.items()}
+    classes = {i: i for i in docs}
+    for a in docs:
+        for b in range(a):
+            if order_minhash.similar(kmers[a], kmers[b]) and classes[a] != classes[b]:
+                low, high = sorted((classes[a], classes[b]))
+                classes = {i: low if c == high else c for i, c in classes.items()}
+    found = rows(order_minhash.duplicate_classes(corpus(spark, docs.items())), "doc_id", "class_id")
+    assert {i: c for i, (c,) in found.items()} == classes
+    assert 5 <= len(set(classes.values())) < len(docs)
+
+
+def test_mixed_buckets_are_compared_across_classes(spark):
+    members = spark.createDataFrame([(7, k, 1, 5) for k in (1, 2, 3, 4, 5)] + [(8, k, 2, 4) for k in (2, 4)]
+                                    + [(9, 1, 1, 6), (9, 6, 1, 6)], "bucket long, key long, low long, high long")
+    classes = spark.createDataFrame([(1, 1), (6, 1), (2, 2), (3, 2)], "key long, class long")
+    found = {tuple(r) for r in order_minhash.pairs_between_classes(members, classes).collect()}
+    assert (2, 4) in found                                # missed by the ends 1 and 5
+    assert not found & {(1, 6), (2, 3)}                   # already of one class
+
+
 def test_one_document_of_each_class_stays(spark):
     base = prose(3, 200)
     kept = order_minhash.one_of_each(corpus(spark, [(1, base), (1, base), (2, base + " more"), (3, prose(4))]))
@@ -34,7 +67,6 @@ def test_long_chains_of_links_meet_in_one_class(spark):
 
 
 def test_reordered_text_is_no_near_duplicate():
-    import numpy as np
     words = prose(5, 300).split()
     moved = " ".join(words[150:] + words[:150])
     a, b = (np.unique(order_minhash.kmers(t), return_index=True) for t in (" ".join(words), moved))

@@ -7,8 +7,9 @@ same order, so sketches follow edit similarity rather than set similarity.
 
 Texts with an equal sketch meet in a bucket. Within it every text is compared with two
 members only, so a bucket costs as much as it has members; groups join up through the
-links of all buckets. A candidate pair is kept when enough k-mers are shared and these
-line up inside a diagonal band.
+links of all buckets. Buckets whose members then still belong to several classes are split by
+a second sketch and looked at again. A candidate pair is kept when enough k-mers are shared
+and these line up inside a diagonal band.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.corpus import (DOCUMENT_COLUMNS, broadcast_if_small, document_key,
@@ -138,27 +139,57 @@ def _verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of document keys whose texts share a sketch. ``texts`` has key, digest
-    and text; equal texts are represented by their smallest key."""
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """The texts that share a sketch with another one: bucket, key and the smallest and
+    largest key of the bucket, low and high. ``texts`` has key, digest and text; equal texts
+    are represented by their smallest key."""
     sketched = stage(texts.where("text IS NOT NULL").select("key", "digest", "text").mapInArrow(
         _sketch_batches, "key long, digest string, bucket long"), "order_sketches")
-    members = sketched.groupBy("bucket", "digest").agg(F.min("key").alias("key"))
+    members = sketched.groupBy("bucket", "digest").agg(F.min("key").alias("key")).drop("digest")
     ends = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    return (members.join(ends, "bucket")
-            .select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
-            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+    return stage(members.join(ends, "bucket"), "bucket_members")
 
 
-def verified_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The candidate pairs whose texts really are near-duplicates."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bodies = stage(texts.select("key", "text").join(broadcast_if_small(needed), "key", "left_semi")
-                   .dropDuplicates(["key"]), "candidate_texts")
+def _pairs(key: str, other: str) -> list[Column]:
+    return [F.least(key, other).alias("a"), F.greatest(key, other).alias("b")]
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs a < b of document keys: every member of a bucket with the bucket's two ends."""
+    return (members.select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
+            .select(*_pairs("key", "other")).distinct())
+
+
+def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Further pairs a < b in the buckets whose members still belong to several classes.
+
+    Near-duplicates may both be unlike the ends of their bucket. They mostly share a second
+    sketch too, so these buckets are also split by every other sketch of their members.
+    In the whole bucket and in each part, the ends are now members of different classes, and
+    every member is compared with the end that is not of its own class.
+    """
+    placed = members.join(classes, "key", "left").select("bucket", "key", F.coalesce("class", "key").alias("class"))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "least < most").select("bucket")
+    # at most one bucket for each hash function
+    open_members = stage(placed.join(mixed, "bucket").groupBy("key", "class").agg(
+        F.collect_set("bucket").alias("buckets")), "open_members")
+    parts = open_members.select("key", "class", "buckets", F.explode("buckets").alias("bucket")).select(
+        "key", "class", "bucket", F.explode(F.filter("buckets", lambda b: b >= F.col("bucket"))).alias("second"))
+    member = F.struct("class", "key")
+    ends = parts.groupBy("bucket", "second").agg(F.min(member).alias("low"), F.max(member).alias("high")).where(
+        "low.class < high.class")
+    return (parts.join(ends, ["bucket", "second"])
+            .select("key", "class", F.explode(F.array("low", "high")).alias("end")).where("class <> end.class")
+            .select(*_pairs("key", "end.key")).distinct())
+
+
+def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The candidate pairs whose texts really are near-duplicates. ``bodies`` has key and text."""
     left = bodies.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = bodies.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
-        _verify_batches, "a long, b long")
+    return stage(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
+        _verify_batches, "a long, b long"), "near_duplicate_links")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -190,8 +221,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     of fewer than five words have duplicates only with the same words.
     """
     texts = docs.select("doc_id", document_key().alias("key"), F.md5(F.col("text").cast("binary")).alias("digest"), "text")
-    links = verified_links(texts, stage(candidate_pairs(texts), "near_candidates"))
+    members = bucket_members(texts)
+    bodies = stage(texts.select("key", "text").join(broadcast_if_small(members.select("key").distinct()), "key", "left_semi")
+                   .dropDuplicates(["key"]), "candidate_texts")
+    tried = stage(candidate_pairs(members), "near_candidates")
+    links = verified_links(bodies, tried)
     classes = connected_classes(links)
+    further = verified_links(bodies, stage(
+        pairs_between_classes(members, classes).join(tried, ["a", "b"], "left_anti"), "further_candidates"))
+    if not further.isEmpty():
+        classes = connected_classes(links.union(further))
     narrow = stage(texts.drop("text"), "text_digests")
     copies = stage(narrow.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_texts")
