@@ -1,6 +1,8 @@
 """Stored summary and run tables: re-delivery replaces, repeats change nothing."""
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import HAND_JOBS, job_record
@@ -85,3 +87,29 @@ def test_run_store_keeps_a_fixed_number_of_buckets(spark, scratch):
     got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
     assert got == {f"app-{i}": (100 + i if i in (3, 17) else i) for i in range(1, 21)}
     assert not os.listdir(store + "_staging")
+
+
+def test_an_upsert_stopped_during_its_swap_loses_no_run(spark, scratch, monkeypatch):
+    from usagelens.plans import stores
+    submitted = '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Number of Tasks":%d}}'
+
+    def metrics(tasks):
+        return run_metrics(spark.createDataFrame(
+            [(f"spark-events/app-{i}", 1, submitted % n) for i, n in tasks.items()], SCHEMAS["event_log_lines"]))
+
+    store = os.path.join(scratch, "runs")
+    stores.upsert_run_rows(metrics({i: i for i in range(1, 9)}), store, buckets=2)
+
+    def stop_halfway(df, path, key):
+        for row in df.select(key).distinct().collect():   # Spark removes the old buckets first
+            shutil.rmtree(os.path.join(path, f"{key}={row[key]}"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stores, "_overwrite_partitions", stop_halfway)
+        with pytest.raises(KeyboardInterrupt):
+            stores.upsert_run_rows(metrics({3: 103}), store, buckets=2)
+    for _ in range(2):   # the second one finds nothing left to repeat
+        stores.upsert_run_rows(metrics({5: 105}), store, buckets=2)
+    got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
+    assert got == {f"app-{i}": {3: 103, 5: 105}.get(i, i) for i in range(1, 9)}

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from usagelens.operators.events import run_metrics
 from usagelens.operators.jobs import enrich_jobs, job_rows
 from usagelens.sources.tables import read_event_log_lines, read_job_records
-from usagelens.workspace import fresh_path, path_exists, remove_staging
+from usagelens.workspace import fresh_path, interrupted_swaps, path_exists, publish, remove_staging
 
 SUMMARY_KEYS = ("period", "month_no", "agency", "cluster", "outcome")
 
@@ -111,6 +111,13 @@ def merge_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- run metrics store -----------------------------------------------------------
 
+def _swap_buckets(spark: SparkSession, staging: str, store: str) -> None:
+    """Replace the store's buckets by the merged ones in ``staging`` and mark it as done."""
+    _overwrite_partitions(spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/merged"),
+                          store, "run_bucket")
+    publish(spark, staging)
+
+
 def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS) -> None:
     """Upsert per-run rows (``run_metrics`` shape) into the store keyed by
     run_id: a delivered run's row replaces its stored one, other runs are
@@ -122,7 +129,11 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     buckets they touch, minus the replaced runs, are added, and those buckets
     alone are then swapped into the store by dynamic partition overwrite.
     Untouched buckets are neither read nor written. Staging is needed because
-    Spark cannot overwrite a folder it is reading."""
+    Spark cannot overwrite a folder it is reading.
+
+    An upsert stopped during the swap may leave buckets missing from the store, but
+    their merged rows are complete in staging: the next upsert, such as the retry, first
+    repeats that swap. One upsert at a time may write to a store."""
     spark = metrics.sparkSession
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
     bucketed = metrics.withColumn("run_bucket", bucket)
@@ -131,7 +142,10 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
         (bucketed.repartition("run_bucket").write.mode("overwrite")
          .partitionBy("run_bucket").parquet(store))
         return
-    staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    staging_home = f"{store.rstrip('/')}_staging"
+    for stopped in interrupted_swaps(spark, staging_home):
+        _swap_buckets(spark, stopped, store)
+    staging = f"{staging_home}/{uuid.uuid4().hex}"
     bucketed.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{staging}/delivered")
     delivered = spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/delivered")
     # At most ``buckets`` small ints, so they are taken to the driver and the
@@ -144,8 +158,10 @@ def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS)
     # One task per bucket, so every bucket is rewritten as a single file.
     (kept.unionByName(delivered).repartition("run_bucket").write.mode("overwrite")
      .partitionBy("run_bucket").parquet(f"{staging}/merged"))
-    _overwrite_partitions(spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/merged"),
-                          store, "run_bucket")
+    publish(spark, f"{staging}/merged")
+    _swap_buckets(spark, staging, store)
+    # The merged rows go first, so a stop in between cannot look like an unfinished swap.
+    remove_staging(spark, f"{staging}/merged")
     remove_staging(spark, staging)
 
 
