@@ -4,10 +4,11 @@ import collections
 from pyspark.sql import functions as F
 
 from fixtures import job_record
-from usagelens.operators.audits import ROW_COLUMNS, duplicate_job_ids, quarantine_reasons
+from usagelens.operators.audits import ROW_COLUMNS, duplicate_job_ids, repeated_hashes, sort_out_rows
 from usagelens.operators.breakdowns import largest_jobs, top_accounts_by_hours
 from usagelens.operators.jobs import enriched_job_rows, job_rows
-from usagelens.sources.tables import JOB_RECORDS_SCHEMA
+from usagelens.plans.audits import quality_path, quarantine_job_records, read_clean
+from usagelens.sources.tables import JOB_RECORDS_SCHEMA, read_job_records
 
 
 def _records(spark):
@@ -29,12 +30,13 @@ def _records(spark):
     return spark.createDataFrame(rows, JOB_RECORDS_SCHEMA), rows
 
 
-def test_quarantine_matches_brute_force(spark):
+def test_quarantine_matches_brute_force(spark, scratch):
     df, rows = _records(spark)
-    jobs = job_rows(df).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    got = collections.Counter(
-        (tuple(r[c] for c in ROW_COLUMNS), r.reason)
-        for r in quarantine_reasons(jobs, ("row_id",)).collect())
+    df.write.parquet(f"{scratch}/job_records.parquet")
+    quarantined = quarantine_job_records(spark, scratch)
+    clean = read_clean(spark, quality_path(spark, scratch)).withColumn("reason", F.lit(None))
+    got = collections.Counter((tuple(r[c] for c in ROW_COLUMNS), r.reason)
+                              for part in (quarantined, clean) for r in part.collect())
     expected = collections.Counter()
     seen = collections.Counter()
     months = {"Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Ago", "Aug", "Sep", "Oct", "Nov", "Dec"}
@@ -103,8 +105,6 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     """On the odd tables (nulls, repeated rows and keys), the clean and the
     quarantined parts of the written table together hold each job row once,
     and the clean part holds each distinct clean row exactly once."""
-    from usagelens.plans.audits import quality_path, quarantine_job_records, read_clean
-    from usagelens.sources.tables import read_job_records
     data_dir = f"{data_root}/odd"
     quarantined = quarantine_job_records(spark, data_dir)
     clean = read_clean(spark, quality_path(spark, data_dir))
@@ -124,6 +124,39 @@ def test_quarantine_table_splits_every_row_once(spark, data_root):
     assert spark.read.parquet(f"{folder}/status=quarantined").count() == quarantined.count()
 
 
+def _shuffled_columns(df) -> list[int]:
+    """Of every hash exchange right above a scan's own rows, how many columns it carries."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan, found = plan.executedPlan(), []
+
+    def visit(node, above):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            above = node.output().size()
+        elif "Aggregate" in kind:
+            above = None
+        elif kind == "FileSourceScanExec" and above:
+            found.append(above)
+        for i in range(node.children().size()):
+            visit(node.children().apply(i), above)
+
+    visit(plan, None)
+    return found
+
+
+def test_large_tables_are_shuffled_once_at_most(spark, data_root):
+    """Without broadcasting, as for long lists of repeated rows, the quarantine
+    shuffles each job row once, and the id report only narrow rows."""
+    jobs = job_rows(read_job_records(spark, f"{data_root}/sf0.001"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert _shuffled_columns(sort_out_rows(jobs, repeated_hashes(jobs))) == [len(ROW_COLUMNS) + 2]
+        assert _shuffled_columns(duplicate_job_ids(jobs)) == [4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_quarantine_table_without_bad_rows(spark, scratch):
     """A table with no quarantined row still reads both halves."""
     from usagelens.plans.audits import QUALITY_SCHEMA, read_clean, read_quarantined

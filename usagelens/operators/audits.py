@@ -6,7 +6,7 @@ visible instead of letting them silently change a report.
 
 Repeated rows are found without ever gathering a group of copies in one
 task: copies are first collapsed inside each task by partial aggregation,
-and the quarantine keeps rows in place and only looks up a per-row id.
+and the quarantine then only looks up a per-row id.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ ROW_COLUMNS = ACCOUNTING_COLUMNS + ("source_file",)
 QUARANTINE_REASONS = ("unknown_period", "missing_elapsed", "missing_partition",
                       "missing_state", "missing_account", "negative_value", "repeated_row")
 
+# Where a row belongs; undecided rows are settled once all copies are known.
+CLEAN, QUARANTINED, UNDECIDED = "clean", "quarantined", "undecided"
+
 
 def repeated_job_ids(jobs: DataFrame) -> DataFrame:
     """Non-NULL JobIDRaw values found in two or more job rows. One long per
@@ -38,24 +41,27 @@ def duplicate_job_ids(jobs: DataFrame, repeated: DataFrame | None = None) -> Dat
     """Job ids found in two or more rows: how many rows, files and periods,
     and whether all copies are equal in the 17 accounting columns.
 
-    Ids are counted first (one long per row, reduced inside each task), so
-    only rows of repeated ids reach the exact row comparison; most ids occur
-    once and never travel with their full row. ``repeated`` is
-    ``repeated_job_ids(jobs)``, passed in when the caller has written it and
-    checked its size (then marked for broadcast); computed here otherwise."""
-    with_id = jobs.filter(F.col("JobIDRaw").isNotNull())
+    Each row is reduced to its id, file, period and a SHA-256 digest of the
+    accounting columns before anything is joined or grouped, so no full row
+    ever travels. ``repeated`` is ``repeated_job_ids(jobs)``, passed in when
+    the caller has written it and checked its size (then marked for
+    broadcast); computed here otherwise."""
     if repeated is None:
         repeated = repeated_job_ids(jobs)
-    row = F.struct(*[F.col(c) for c in ACCOUNTING_COLUMNS])
-    per_file = (with_id.join(repeated, "JobIDRaw", "left_semi")
+    content = F.unhex(F.sha2(F.to_json(F.struct(*ACCOUNTING_COLUMNS)), 256))
+    narrow = jobs.filter(F.col("JobIDRaw").isNotNull()).select(
+        "JobIDRaw", "source_file", "period", content.alias("content"))
+    # An inner join (ids are unique in the list), as Spark moves a semi join
+    # below the projection and would then shuffle the full rows.
+    per_file = (narrow.join(repeated, "JobIDRaw")
                 .groupBy("JobIDRaw", "source_file", "period")
-                .agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("lo"), F.max(row).alias("hi")))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("lo"),
+                     F.max("content").alias("hi")))
     return (per_file.groupBy("JobIDRaw")
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"),
                  F.countDistinct("period").alias("periods"),
                  F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-            .select("JobIDRaw", "rows", "files", "periods",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+            .select("JobIDRaw", "rows", "files", "periods", (F.col("lo") == F.col("hi")).alias("identical")))
 
 
 def export_file_audit(records: DataFrame, policy: SitePolicy = DEFAULT_POLICY,
@@ -87,73 +93,52 @@ def first_failed_check(policy: SitePolicy = DEFAULT_POLICY) -> Column:
 
 
 def _with_hash(jobs: DataFrame, policy: SitePolicy) -> DataFrame:
-    """Rows with ``reason`` (first failing check) and ``_hash``: a 64-bit
-    hash of the 18 row columns for rows that pass every check, else NULL."""
-    checked = jobs.withColumn("reason", first_failed_check(policy))
-    row_hash = F.when(F.col("reason").isNull(), F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]))
-    return checked.withColumn("_hash", row_hash)
+    """The 18 row columns, ``reason`` (first failing check) and ``_hash``, a
+    64-bit hash of the row columns."""
+    return jobs.select(*ROW_COLUMNS, first_failed_check(policy).alias("reason"),
+                       F.xxhash64(*ROW_COLUMNS).alias("_hash"))
 
 
 def repeated_hashes(jobs: DataFrame, policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
-    """``_hash`` values that more than one clean row has: copies, and the rare
-    collision. One 8-byte key per row is shuffled, reduced inside each task
-    first; the result has one row per repeated hash, usually few."""
-    return (_with_hash(jobs, policy).filter(F.col("_hash").isNotNull())
+    """``_hash`` values that more than one row passing every check has:
+    copies, and the rare collision. One 8-byte key per row is shuffled,
+    reduced inside each task first; the result has one row per repeated hash,
+    usually few."""
+    return (_with_hash(jobs, policy).filter(F.col("reason").isNull())
             .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > 1).select("_hash"))
 
 
-def _flagged(jobs: DataFrame, repeated: DataFrame | None, policy: SitePolicy) -> DataFrame:
-    """Rows with reason, ``_hash`` and ``_shared`` (True when another clean
-    row has the same hash, else NULL)."""
-    shared = (repeated if repeated is not None else repeated_hashes(jobs, policy)) \
-        .select("_hash", F.lit(True).alias("_shared"))
-    return _with_hash(jobs, policy).join(shared, "_hash", "left")
-
-
-def hash_candidates(jobs: DataFrame, repeated: DataFrame | None = None,
-                    policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
-    """The rows that share a hash with another clean row: the only rows the
-    quarantine compares exactly, usually few. A caller may write them once
-    and pass them back to ``quarantine_reasons``."""
-    return _flagged(jobs, repeated, policy).filter(F.col("_shared"))
-
-
-def quarantine_reasons(jobs: DataFrame, row_id=("row_id",),
-                       policy: SitePolicy = DEFAULT_POLICY,
-                       repeated: DataFrame | None = None,
-                       candidates: DataFrame | None = None) -> DataFrame:
-    """Job rows with ``reason``: the first failing check, or 'repeated_row'
-    for all but one of each group of equal rows, or NULL for clean rows.
-
-    ``row_id`` names columns that identify a row stably and uniquely (a
-    materialised id, or a Parquet file path and row index).
-
-    Rows whose 64-bit hash of the 18 columns occurs once are unique and stay
-    where they are; only rows sharing a hash (copies, and the rare collision)
-    are compared exactly. Among those, one keeper per group of equal rows is
-    chosen by a grouped ``min`` (copies collapse inside each task first), and
-    rows look their id up in the keeper list, so no group of copies is ever
-    gathered in one task.
-
-    ``repeated`` is ``repeated_hashes(jobs)``, passed in when the caller has
-    written it and checked its size (then marked for broadcast, so no job
-    row is shuffled to find the copies); computed here otherwise.
-    ``candidates`` is ``hash_candidates(jobs, repeated)`` as written by the
-    caller, so the exact comparison reads that small table instead of
-    scanning the job rows twice more; computed here otherwise."""
-    ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    flagged = _flagged(jobs, repeated, policy)
-    if candidates is None:
-        candidates = flagged.filter(F.col("_shared"))
-    keepers = (candidates.groupBy(*ROW_COLUMNS)
-               .agg(F.min(F.struct(*[F.col(c) for c in ids])).alias("_k"))
-               .select(*[F.col("_k")[c].alias(c) for c in ids], F.lit(True).alias("_keeper")))
-    marked = (candidates.join(keepers, ids, "left")
-              .withColumn("reason", F.when(F.col("_keeper").isNull(), F.lit("repeated_row")))
-              .drop("_keeper"))
-    rest = flagged.filter(F.col("_shared").isNull())
-    return rest.unionByName(marked).drop("_hash", "_shared")
+def sort_out_rows(jobs: DataFrame, repeated: DataFrame,
+                  policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The 18 columns of every job row with its ``reason`` and ``status``:
+    quarantined (a check fails), clean (it passes and is unique) or undecided
+    (it passes, but another such row has the same hash).
+
+    ``repeated`` is ``repeated_hashes(jobs)``. Marked for broadcast, no job row
+    is shuffled; otherwise each is shuffled once, by its own hash, so failed
+    rows spread like all others."""
+    shared = repeated.select("_hash", F.lit(True).alias("_shared"))
+    status = (F.when(F.col("reason").isNotNull(), F.lit(QUARANTINED))
+              .when(F.col("_shared"), F.lit(UNDECIDED)).otherwise(F.lit(CLEAN)))
+    return (_with_hash(jobs, policy).join(shared, "_hash", "left")
+            .select(*ROW_COLUMNS, "reason", status.alias("status")))
+
+
+def settle_copies(undecided: DataFrame, row_id: tuple[str, ...]) -> DataFrame:
+    """Undecided rows with their final ``reason`` and ``status``: of each group
+    of equal rows one is clean, the others are quarantined as repeated_row.
+
+    ``row_id`` names columns that identify a row stably and uniquely, such as
+    its Parquet file and row index. The clean row of a group is chosen by a
+    grouped ``min`` (copies collapse inside each task first) and found again
+    by its id, so no group of copies is ever gathered in one task."""
+    keepers = (undecided.groupBy(*ROW_COLUMNS).agg(F.min(F.struct(*row_id)).alias("_id"))
+               .select("_id.*", F.lit(True).alias("_keeper")))
+    repeated = F.col("_keeper").isNull()
+    return undecided.join(keepers, list(row_id), "left").select(
+        *ROW_COLUMNS, F.when(repeated, F.lit("repeated_row")).alias("reason"),
+        F.when(repeated, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)).alias("status"))
 
 
 # --- reference SQL -----------------------------------------------------------

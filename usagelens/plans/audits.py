@@ -11,7 +11,8 @@ from usagelens.operators import audits
 from usagelens.operators.jobs import enriched_job_rows, job_rows
 from usagelens.operators.sizing import broadcast_if_written_small
 from usagelens.sources.tables import JOB_RECORDS_SCHEMA, read_job_records
-from usagelens.workspace import current_version, fresh_path, publish, table_path, version_path
+from usagelens.workspace import (current_version, fresh_path, path_exists, publish, remove_staging,
+                                 table_path, version_path)
 
 ENRICHED_COLUMNS = ("JobID", "JobIDRaw", "source_file", "period", "estate", "outcome",
                     "cluster", "agency", "old_units", "units", "billed_seconds")
@@ -64,8 +65,8 @@ def shared_enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated job ids. The list of repeated ids is written first, so its
     exact size is known: under the bound it is broadcast and only rows of
-    repeated ids are ever shuffled; above it the join sort-merges, with
-    skewed ids split."""
+    repeated ids are ever shuffled; above it every row is, reduced to its id,
+    file and digest."""
     jobs = job_rows(read_job_records(spark, data_dir))
     ids_path = fresh_path(spark, "repeated_job_ids")
     audits.repeated_job_ids(jobs).write.mode("overwrite").parquet(ids_path)
@@ -82,45 +83,35 @@ def quarantine_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split job rows into a clean table and a quarantined table (rows with
     the reason they were set aside), and return the quarantined table.
 
-    Both tables are written in one pass over the classified rows, as the
-    ``status=clean`` and ``status=quarantined`` folders of
+    The tables are the ``status=clean`` and ``status=quarantined`` folders of
     ``job_record_quality``: each folder is a table of its own, read with
     ``read_clean`` and ``read_quarantined``, and together they hold every job
-    row exactly once. Nothing is cached, and no row is classified twice.
-    Each row is identified by its Parquet file and row index, which a
-    recomputation after a lost executor reads back identically."""
-    columns = list(audits.ROW_COLUMNS)
-    records = read_job_records(spark, data_dir).select(
-        "*", F.col("_metadata.file_path").alias("row_file"),
-        F.col("_metadata.row_index").alias("row_index"))
-    rows = job_rows(records).select(*columns, "period", "row_file", "row_index")
-    # The repeated-hash list is written first, so its exact size is known:
-    # under the bound it is broadcast and no job row is shuffled to find
-    # copies; above it the join sort-merges, with skewed hashes split.
+    row exactly once.
+
+    The job table is scanned twice. The first pass lists the hashes that
+    several rows share; as a written table its exact size is known, and under
+    the bound it is broadcast. The second pass writes every row whose place is
+    certain, and the rows sharing a hash as undecided. Only these are then
+    compared exactly and appended to the two tables."""
+    rows = job_rows(read_job_records(spark, data_dir))
     repeated_path = fresh_path(spark, "repeated_row_hashes")
-    audits.repeated_hashes(rows).write.mode("overwrite").parquet(repeated_path)
+    audits.repeated_hashes(rows).write.parquet(repeated_path)
     repeated = broadcast_if_written_small(
         spark.read.schema("_hash bigint").parquet(repeated_path), repeated_path)
-    # The rows sharing a hash are written once too, so choosing a keeper
-    # among copies reads that small table; the job rows are scanned once
-    # more only to write the two tables.
-    candidates_path = fresh_path(spark, "repeated_row_candidates")
-    candidates = audits.hash_candidates(rows, repeated)
-    candidates.write.mode("overwrite").parquet(candidates_path)
-    written = spark.read.schema(candidates.schema).parquet(candidates_path)
-    classified = audits.quarantine_reasons(rows, ("row_file", "row_index"), repeated=repeated,
-                                           candidates=written)
-    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     path = version_path(table_path(spark, "job_record_quality", data_dir))
-    (classified.select(*columns, "reason", status.alias("status"))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+    audits.sort_out_rows(rows, repeated).write.partitionBy("status").parquet(path)
+    undecided = f"{path}/status={audits.UNDECIDED}"
+    if path_exists(spark, undecided):
+        copies = spark.read.schema(JOB_RECORDS_SCHEMA).parquet(undecided).select(
+            "*", F.col("_metadata.file_path").alias("row_file"),
+            F.col("_metadata.row_index").alias("row_index"))
+        audits.settle_copies(copies, ("row_file", "row_index")).write.mode("append").partitionBy(
+            "status").parquet(path)
+        remove_staging(spark, undecided)
     publish(spark, path)
     return read_quarantined(spark, path)
 
 
-# Partition values of the quality table: one table each.
-CLEAN, QUARANTINED = "clean", "quarantined"
-
 # The written quality table: job rows, their reason, and the partition column.
 QUALITY_SCHEMA = T.StructType(JOB_RECORDS_SCHEMA.fields + [
     T.StructField("reason", T.StringType(), True),
@@ -142,9 +133,9 @@ def read_quality(spark: SparkSession, path: str, status: str) -> DataFrame:
 
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     """Rows set aside by ``quarantine_job_records``, with their reason."""
-    return read_quality(spark, path, QUARANTINED).select(*audits.ROW_COLUMNS, "reason")
+    return read_quality(spark, path, audits.QUARANTINED).select(*audits.ROW_COLUMNS, "reason")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Rows that passed every check of ``quarantine_job_records``."""
-    return read_quality(spark, path, CLEAN).select(*audits.ROW_COLUMNS)
+    return read_quality(spark, path, audits.CLEAN).select(*audits.ROW_COLUMNS)
