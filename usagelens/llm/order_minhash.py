@@ -168,11 +168,12 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     In the whole bucket and in each part, the ends are now members of different classes, and
     every member is compared with the end that is not of its own class.
     """
-    placed = members.join(classes, "key", "left").select("bucket", "key", F.coalesce("class", "key").alias("class"))
-    mixed = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
-        "least < most").select("bucket")
+    placed = stage(members.join(classes, "key", "left").select(
+        "bucket", "key", F.coalesce("class", "key").alias("class")), "placed_members")
+    mixed = stage(placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "least < most").select("bucket"), "mixed_buckets")
     # at most one bucket for each hash function
-    open_members = stage(placed.join(mixed, "bucket").groupBy("key", "class").agg(
+    open_members = stage(placed.join(broadcast_if_small(mixed), "bucket").groupBy("key", "class").agg(
         F.collect_set("bucket").alias("buckets")), "open_members")
     parts = open_members.select("key", "class", "buckets", F.explode("buckets").alias("bucket")).select(
         "key", "class", "bucket", F.explode(F.filter("buckets", lambda b: b >= F.col("bucket"))).alias("second"))
