@@ -21,7 +21,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A never-null long that names a document: its id, or, where that is NULL, a
-    negative number taken from its text."""
+    negative number taken from its text. Rows with an equal id are one document."""
     from_text = -F.shiftrightunsigned(F.xxhash64(F.col(text)), 1) - F.lit(1)
     return F.coalesce(F.col(doc_id).cast("long"), from_text)
 
