@@ -44,6 +44,16 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert 5 <= len(set(classes.values())) < len(docs)
 
 
+def test_near_duplicates_among_texts_of_one_template_are_found(spark):
+    # made up: pairs at similarity 0.83, all other texts of the template at 0.74
+    template, docs = " ".join(f"form{i}" for i in range(174)), []
+    for pair in range(400):
+        shared = " ".join(f"pair{pair}x{i}" for i in range(12))
+        docs += [(n, f"{template} {shared} " + " ".join(f"own{n}x{i}" for i in range(18))) for n in (pair, 1000 + pair)]
+    found = rows(order_minhash.duplicate_classes(corpus(spark, docs)), "doc_id", "class_id")
+    assert found == {n: (n % 1000,) for n, _ in docs}
+
+
 def test_mixed_buckets_are_compared_across_classes(spark):
     members = spark.createDataFrame([(7, k, 1, 5) for k in (1, 2, 3, 4, 5)] + [(8, k, 2, 4) for k in (2, 4)]
                                     + [(9, 1, 1, 6), (9, 6, 1, 6)], "bucket long, key long, low long, high long")

@@ -5,18 +5,20 @@ that repeats count. Each of several hash functions samples the smallest few of t
 keeps these in text order: two texts share such a sketch when they share most k-mers in the
 same order, so sketches follow edit similarity rather than set similarity.
 
-Texts with an equal sketch meet in a bucket. Within it every text is compared with two
+Texts with an equal sketch meet in a bucket. Within it every text is first compared with two
 members only, so a bucket costs as much as it has members; groups join up through the
 links of all buckets. Buckets whose members then still belong to several classes are split by
-a second sketch and looked at again. A candidate pair is kept when enough k-mers are shared
-and these line up inside a diagonal band.
+a second sketch and looked at again. What is still mixed after that, such as the texts made
+from one template, is joined on the rarest k-mers of each text, which finds every pair that
+is left. A candidate pair is kept when enough k-mers are shared and these line up inside a
+diagonal band.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +38,8 @@ SAMPLED = 3
 BAND = 0.25
 #: Of the shared k-mers, this share has to line up in the same order.
 ALIGNED = 0.8
+#: K-mers are counted in so many cells; those that share one count as equally frequent.
+CELLS = 1 << 22
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -139,6 +143,46 @@ def _verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
+def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, dtype=np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            counts[np.unique(kmers(text.as_py()) % np.uint64(CELLS))] += 1
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+
+def rarest_kmers(text: str, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The k-mers that a near-duplicate may have as the rarest shared one, how many distinct
+    k-mers it can then have at most, and how many the text has.
+
+    If a shared k-mer is the rarest, only the ``left`` k-mers from it on can be shared. Texts of
+    n and m k-mers need (n + m) * SIMILARITY / (1 + SIMILARITY) shared ones, which bounds m.
+    """
+    found = np.unique(kmers(text))
+    size = len(found)
+    left = size - np.arange(size)
+    reach = np.floor(left * (1 + 1 / SIMILARITY) - size + 1e-6).astype(np.int64)
+    kept = int((reach >= SIMILARITY * size - 1e-6).sum())
+    order = np.lexsort((found, counts[found % np.uint64(CELLS)]))[:kept]
+    return found[order].view(np.int64), reach[:kept], size
+
+
+def _rarest_batches(counts: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rarest_kmers(text.as_py(), counts) for text in batch.column(2)]
+            if not found:
+                continue
+            runs, reaches, sizes = zip(*found)
+            lengths = [len(r) for r in runs]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(runs)), *(pa.array(np.repeat(batch.column(i).to_numpy(), lengths)) for i in (0, 1)),
+                 pa.array(np.repeat(np.array(sizes, dtype=np.int64), lengths)), pa.array(np.concatenate(reaches))],
+                ["kmer", "key", "class", "size", "reach"])
+    return rarest
+
+
 def bucket_members(texts: DataFrame) -> DataFrame:
     """The texts that share a sketch with another one: bucket, key and the smallest and
     largest key of the bucket, low and high. ``texts`` has key, digest and text; equal texts
@@ -160,6 +204,15 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
             .select(*_pairs("key", "other")).distinct())
 
 
+def mixed_members(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several classes: bucket, key and class."""
+    placed = stage(members.join(classes, "key", "left").select(
+        "bucket", "key", F.coalesce("class", "key").alias("class")), "placed_members")
+    mixed = stage(placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "least < most").select("bucket"), "mixed_buckets")
+    return placed.join(broadcast_if_small(mixed), "bucket")
+
+
 def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Further pairs a < b in the buckets whose members still belong to several classes.
 
@@ -168,12 +221,8 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     In the whole bucket and in each part, the ends are now members of different classes, and
     every member is compared with the end that is not of its own class.
     """
-    placed = stage(members.join(classes, "key", "left").select(
-        "bucket", "key", F.coalesce("class", "key").alias("class")), "placed_members")
-    mixed = stage(placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
-        "least < most").select("bucket"), "mixed_buckets")
     # at most one bucket for each hash function
-    open_members = stage(placed.join(broadcast_if_small(mixed), "bucket").groupBy("key", "class").agg(
+    open_members = stage(mixed_members(members, classes).groupBy("key", "class").agg(
         F.collect_set("bucket").alias("buckets")), "open_members")
     parts = open_members.select("key", "class", "buckets", F.explode("buckets").alias("bucket")).select(
         "key", "class", "bucket", F.explode(F.filter("buckets", lambda b: b >= F.col("bucket"))).alias("second"))
@@ -185,6 +234,39 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
             .select(*_pairs("key", "end.key")).distinct())
 
 
+def pairs_by_rare_kmers(bodies: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs a < b of different classes that can still be near-duplicates, among the members
+    of the buckets that hold several classes.
+
+    Two near-duplicates share one of their rarest k-mers. A shorter text is looked up by fewer of
+    them than a longer one, so the k-mers of a template bring its texts together only
+    where they make up most of the text. Classes are matched first, then their members,
+    so a large class is never compared with itself.
+    """
+    texts = stage(bodies.join(mixed_members(members, classes).select("key", "class").distinct(), "key").select(
+        "key", "class", "text"), "mixed_texts")
+    counted = texts.select("text").mapInArrow(_count_batches, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(CELLS, dtype=np.int32)
+    counts[counted["cell"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.int32).max)
+    longer = stage(texts.mapInArrow(
+        _rarest_batches(counts), "kmer long, key long, class long, size long, reach long"), "rarest_kmers")
+    shorter = longer.where("reach >= size")
+    met = stage(
+        shorter.groupBy("kmer", "class").agg(F.min("size").alias("least"), F.max("reach").alias("most")).join(
+            longer.groupBy("kmer", F.col("class").alias("other")).agg(
+                F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max("reach").alias("furthest")), "kmer")
+        .where("class <> other AND least <= longest AND shortest <= most AND least <= furthest")
+        .select("kmer", "class", "other"), "classes_met")
+    left = shorter.join(broadcast_if_small(met), ["kmer", "class"]).select(
+        "kmer", "other", F.col("key").alias("short_key"), F.col("size").alias("short_size"), F.col("reach").alias("short_reach"))
+    right = longer.withColumnRenamed("class", "other").join(
+        broadcast_if_small(met.select("kmer", "other").distinct()), ["kmer", "other"], "left_semi")
+    return (left.join(right, ["kmer", "other"])
+            .where("short_size <= size AND size <= short_reach AND short_size <= reach")
+            .select(*_pairs("short_key", "key")).distinct())
+
+
 def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     """The candidate pairs whose texts really are near-duplicates. ``bodies`` has key and text."""
     left = bodies.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
@@ -231,7 +313,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     further = verified_links(bodies, stage(
         pairs_between_classes(members, classes).join(tried, ["a", "b"], "left_anti"), "further_candidates"))
     if not further.isEmpty():
-        classes = connected_classes(links.union(further))
+        links = links.union(further)
+        classes = connected_classes(links)
+    last = verified_links(bodies, stage(pairs_by_rare_kmers(bodies, members, classes), "last_candidates"))
+    if not last.isEmpty():
+        classes = connected_classes(links.union(last))
     narrow = stage(texts.drop("text"), "text_digests")
     copies = stage(narrow.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_texts")
