@@ -8,7 +8,8 @@ from usagelens.operators.jobs import enriched_job_rows
 from usagelens.operators.usage import monthly_summary
 from usagelens.plans.stores import read_run_metrics_store
 from usagelens.sources.tables import JOB_RECORDS_SCHEMA, SCHEMAS
-from usagelens.streaming.reports import start_monthly_summary_stream, start_run_metrics_stream
+from usagelens.streaming.reports import (start_monthly_summary_stream, start_run_metrics_stream,
+                                         streaming_monthly_summary, streaming_run_metrics)
 
 
 def _rows(df):
@@ -63,3 +64,16 @@ def test_run_metrics_stream_takes_late_lines(spark, scratch):
     start_run_metrics_stream(spark, inbox, store, ckpt).awaitTermination()
     expected = run_metrics(spark.createDataFrame(early + late, schema))
     assert _rows(read_run_metrics_store(spark, store).select(*expected.columns)) == _rows(expected)
+
+
+def test_rewritten_table_folders_are_read_anew(spark, scratch):
+    jobs, lines = os.path.join(scratch, "job_records.parquet"), os.path.join(scratch, "event_log_lines.parquet")
+    records = [job_record(*j) for j in HAND_JOBS]
+    event = '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Number of Tasks":2}}'
+    for n in (len(records), 3):   # the second time, parts with new names replace the old ones
+        spark.createDataFrame(records[:n], JOB_RECORDS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(jobs)
+        spark.createDataFrame([("spark-events/app-1", i, event) for i in range(n)], SCHEMAS["event_log_lines"]).coalesce(
+            1).write.mode("overwrite").parquet(lines)
+        expected = monthly_summary(enriched_job_rows(spark.read.parquet(jobs)))
+        assert _rows(streaming_monthly_summary(spark, scratch).select(*expected.columns)) == _rows(expected)
+        assert [r.stages_submitted for r in streaming_run_metrics(spark, scratch).collect()] == [n]

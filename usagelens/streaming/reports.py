@@ -24,7 +24,7 @@ from usagelens.operators.jobs import enriched_job_rows
 from usagelens.operators.usage import monthly_summary
 from usagelens.plans.stores import read_run_metrics_store, upsert_run_rows
 from usagelens.sources.tables import SCHEMAS
-from usagelens.workspace import file_version, is_folder, table_path
+from usagelens.workspace import fresh_path, is_folder
 
 
 # Files taken per micro-batch by default, so a backlog of deliveries is
@@ -86,19 +86,19 @@ def start_run_metrics_stream(spark: SparkSession, folder: str, store: str, check
 
 
 def _stream_home(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str, str]:
-    """The folder to stream for a stored table, its file-name filter, and the lasting
-    folder of the stream's state. A table is a folder of part files or one file; a file
-    that was replaced is another table."""
+    """The folder to stream for a stored table, its file-name filter, and a new folder for
+    the stream's state. A table is a folder of part files or one file; either may have been
+    rewritten since an earlier call, so no state is taken over from one."""
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     if is_folder(spark, path):
-        return path, "*", table_path(spark, name, path)
-    return data_dir, f"{table}.parquet", table_path(spark, name, f"{path}@{file_version(spark, path)}")
+        return path, "*", fresh_path(spark, name)
+    return data_dir, f"{table}.parquet", fresh_path(spark, name)
 
 
 def streaming_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored export lines of ``data_dir`` through the monthly
-    summary and return the summary table once everything has arrived. A later
-    call, in any session, goes on after the files already counted."""
+    summary and return the summary table once everything has arrived. Every call
+    reads the whole table; ``start_monthly_summary_stream`` resumes from a checkpoint."""
     folder, files, home = _stream_home(spark, data_dir, "job_records", "monthly_summary_stream")
     start_monthly_summary_stream(spark, folder, f"{home}/summary", f"{home}/checkpoint",
                                  file_glob=files).awaitTermination()
@@ -108,8 +108,8 @@ def streaming_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored event-log lines of ``data_dir`` through the run
-    metrics and return the run store once everything has arrived. A later call,
-    in any session, goes on after the files already counted."""
+    metrics and return the run store once everything has arrived. Every call
+    reads the whole table; ``start_run_metrics_stream`` resumes from a checkpoint."""
     folder, files, home = _stream_home(spark, data_dir, "event_log_lines", "run_metrics_stream")
     start_run_metrics_stream(spark, folder, f"{home}/store", f"{home}/checkpoint",
                              file_glob=files).awaitTermination()

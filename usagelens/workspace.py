@@ -127,13 +127,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """Changes whenever the file at ``path`` is replaced."""
-    fs, hadoop_path = _filesystem(spark, path)
-    status = fs.getFileStatus(hadoop_path)
-    return f"{status.getLen()}-{status.getModificationTime()}"
-
-
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created itself (never an input)."""
     fs, hadoop_path = _filesystem(spark, path)
