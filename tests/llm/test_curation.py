@@ -94,6 +94,17 @@ def test_later_copies_of_a_passage_are_removed(spark):
     assert found[4] == (None, 0) and found[5] == ("", 0) and found[6] == (docs[5][1], 0)
 
 
+def test_repeated_short_lines_and_texts_without_spaces_are_removed(spark):
+    lines = "".join(f"item {i}\n" for i in range(20))
+    shouts = "TO!! STRE!! ENER!! " * 2 + "".join(f"GO{i}!! " for i in range(20))
+    chinese = "今天早上我们一起出门了。太阳很暖和！没有人跟我们说话。我们很晚才回到家里。"
+    docs = [(1, lines), (2, "Own heading\n" + lines), (3, shouts), (4, shouts), (5, chinese), (6, "另外一句话。" + chinese)]
+    found = rows(span_dedup.remove_repeated_spans(corpus(spark, docs), ["doc_id"]), "doc_id", "text")
+    assert found[1] == (lines,) and found[2] == ("Own heading\n",)
+    assert found[3][0].startswith("TO!! STRE!! ENER!! ") and found[4] == ("",)
+    assert found[5] == (chinese,) and found[6] == ("另外一句话。",)
+
+
 def test_benchmark_passages_match_word_for_word(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lamda mu"
     bench = spark.createDataFrame([(7, item), (7, item), (8, "tiny item"), (9, None), (10, "...")], "item_id long, text string")

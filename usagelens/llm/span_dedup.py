@@ -21,9 +21,14 @@ from usagelens.workspace import stage
 SPAN = 3
 #: Fewer sentences make a run too if they hold this many words.
 LONG_WORDS = 50
-#: Runs of very short sentences recur by chance and stay.
+#: Shorter runs recur by chance; short sentences are joined until they hold this many words.
 LEAST_WORDS = 12
-_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+#: In scripts written without spaces, so many characters count as a word.
+WORD_CHARACTERS = 2
+_ENDS = r".!?\n。！？｡។៕။།"
+_SENTENCE = re.compile(rf"[^{_ENDS}]*[{_ENDS}]+\s*|[^{_ENDS}]+")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, with their punctuation.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff]")
 
 
 def sentences(text: str) -> list[str]:
@@ -31,20 +36,28 @@ def sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+def word_count(sentence: str) -> int:
+    """The words of a sentence, where spaces part them, or else as many as its characters make."""
+    if sentence.isascii():
+        return len(sentence.split())
+    spaced, characters = _UNSPACED.subn(" ", sentence)
+    return len(spaced.split()) + -(-characters // WORD_CHARACTERS)
+
+
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
     """Every run that can be removed: its hash, first sentence and length.
 
-    Case and white space do not count. A run has ``SPAN`` sentences, or fewer if these
-    already hold ``LONG_WORDS`` words; runs under ``LEAST_WORDS`` words are left out.
+    Case and white space do not count. A run has ``SPAN`` sentences, fewer if these
+    already hold ``LONG_WORDS`` words, and more until it holds ``LEAST_WORDS`` words.
     """
-    plain = [s.split() for s in sentences(text.lower())]
-    sizes = [len(s) for s in plain]
-    joined = [" ".join(s) for s in plain]
+    plain = sentences(text.lower())
+    sizes = [word_count(s) for s in plain]
+    joined = [" ".join(s.split()) for s in plain]
     for start in range(len(plain)):
         words = 0
-        for length in range(1, min(SPAN, len(plain) - start) + 1):
+        for length in range(1, len(plain) - start + 1):
             words += sizes[start + length - 1]
-            if words >= LONG_WORDS or (length == SPAN and words >= LEAST_WORDS):
+            if words >= LONG_WORDS or (length >= SPAN and words >= LEAST_WORDS):
                 run = xxh3_64_intdigest(" ".join(joined[start:start + length]).encode("utf-8", "surrogatepass"))
                 yield run - (1 << 63), start, length
                 break
