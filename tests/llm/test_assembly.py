@@ -33,6 +33,13 @@ def test_exponent_meets_a_target_entropy(spark):
     assert -sum(s * math.log(s) for s in shares) == pytest.approx(1.0, abs=1e-4)
 
 
+def test_blocks_without_words_are_read_too(spark):
+    # with 1669 tokens, rounding leaves the larger source just short of its own size
+    blocks = spark.createDataFrame([("a", i, 1669 if i == 0 else 0) for i in range(40)] + [("b", 0, 100)],
+                                   "source string, block int, tokens long")
+    assert {r.block for r in mixing.mixing_plan(blocks).where("source = 'a'").collect()} == set(range(40))
+
+
 def test_a_budget_limits_the_mix(spark):
     mixed = mixing.mix_sources(sized(spark, {"big": 90, "other": 90}), blocks=64, budget=900)
     assert mixed.count() == pytest.approx(90, abs=6)

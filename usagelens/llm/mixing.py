@@ -78,8 +78,10 @@ def mixing_plan(blocks: DataFrame, max_repeats: float = MAX_REPEATS,
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), (passes - 1).cast("int")))))
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64("epoch", "block"), "block")
     before = F.sum("tokens").over(order) - F.col("tokens") + F.col("epoch") * F.col("_whole")
+    # without a budget the first pass is whole, also where rounding leaves a source just short of its tokens
+    whole_pass = (F.col("_whole") == 0) | (F.lit(budget is None) & (F.col("epoch") == 0))
     return (dealt.withColumn("_before", before)
-            .where((F.col("_whole") == 0) | (F.col("_before") + F.col("tokens") / 2 <= F.col("_wanted")))
+            .where(whole_pass | (F.col("_before") + F.col("tokens") / 2 <= F.col("_wanted")))
             .select("source", "block", "epoch",
                     F.coalesce(F.try_divide("_before", "_wanted"), F.lit(0.0)).alias("progress")))
 
