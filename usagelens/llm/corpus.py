@@ -6,9 +6,11 @@ takes such a DataFrame, with any further columns, and never changes the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from usagelens.workspace import stage
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Rows of a lookup table that every executor may hold; larger ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -36,3 +38,20 @@ def table_from_rows(spark: SparkSession, rows: list[str], schema: str) -> DataFr
     text = F.lit("[" + ",".join(rows) + "]")
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+
+
+def numbered(table: DataFrame, *order: Column) -> DataFrame:
+    """All rows with ``place``, their number from 1 in the given order.
+
+    The rows are sorted in ranges, one task each, and written with their number inside the range;
+    only the sizes of the ranges are summed up in one place. ``table`` is read twice, so
+    write it first if it is dear to compute.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))   # the higher bits are the range
+    ranges = stage(table.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_range"), row.alias("_row")), "numbered_rows")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return ranges.join(F.broadcast(offsets), "_range").select(
+        *table.columns, (F.col("_before") + F.col("_row") + 1).alias("place"))
