@@ -1,39 +1,60 @@
 """Remove passages that other documents already hold, by sliding sentence spans.
 
 Every run of a few consecutive sentences is hashed. Runs with an equal hash anywhere in the
-corpus are copies of each other: the first one, by document key and place, stays and
-the sentences of all others go. Overlapping runs together cover a long repeated passage.
+corpus are copies of each other: the first document that holds one, by document key, keeps
+it, and its sentences go from all others. Overlapping runs together cover a long repeated
+passage. What a document only repeats within itself stays.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from math import ceil
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from usagelens.llm.corpus import document_key, read_corpus_table
+from usagelens.llm.corpus import broadcast_if_small, document_key, read_corpus_table
 from usagelens.workspace import stage
 
-SPAN = 3
+SPAN = 2
 #: Fewer sentences make a run too if they hold this many words.
-LONG_WORDS = 50
+LONG_WORDS = 30
 #: Shorter runs recur by chance; short sentences are joined until they hold this many words.
-LEAST_WORDS = 12
+LEAST_WORDS = 20
+#: Text with more words than this between two end marks is cut into parts that count as sentences. A part ends
+#: after certain words, about one in ``PART_WORDS``, so that equal passages are cut alike, or else when it is full.
+UNMARKED_WORDS, PART_WORDS, FULL_PART = 50, 8, 20
 #: In scripts written without spaces, so many characters count as a word.
-WORD_CHARACTERS = 2
+WORD_CHARACTERS = 1.5
 _ENDS = r".!?\n。！？｡។៕။།"
+_WORDS = re.compile(r"\s*\S{1,40}\s*|\s+")   # a longer word is several
 _SENTENCE = re.compile(rf"[^{_ENDS}]*[{_ENDS}]+\s*|[^{_ENDS}]+")
 #: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, with their punctuation.
 _UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff]")
 
 
+def _parts(sentence: str) -> Iterator[str]:
+    part: list[str] = []
+    for word in _WORDS.findall(sentence):
+        part.append(word)
+        if len(part) == FULL_PART or crc32(word.strip().lower().encode("utf-8", "surrogatepass")) % PART_WORDS == 0:
+            yield "".join(part)
+            part = []
+    if part:
+        yield "".join(part)
+
+
 def sentences(text: str) -> list[str]:
     """The sentences of a text with what separates them: joined, they are the text again."""
-    return _SENTENCE.findall(text)
+    found = _SENTENCE.findall(text)
+    if max(map(len, found), default=0) <= 2 * UNMARKED_WORDS:   # too short for so many words
+        return found
+    return [part for s in found for part in (_parts(s) if word_count(s) > UNMARKED_WORDS else (s,))]
 
 
 def word_count(sentence: str) -> int:
@@ -41,7 +62,7 @@ def word_count(sentence: str) -> int:
     if sentence.isascii():
         return len(sentence.split())
     spaced, characters = _UNSPACED.subn(" ", sentence)
-    return len(spaced.split()) + -(-characters // WORD_CHARACTERS)
+    return len(spaced.split()) + ceil(characters / WORD_CHARACTERS)
 
 
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
@@ -50,7 +71,7 @@ def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
     Case and white space do not count. A run has ``SPAN`` sentences, fewer if these
     already hold ``LONG_WORDS`` words, and more until it holds ``LEAST_WORDS`` words.
     """
-    plain = sentences(text.lower())
+    plain = [s.lower() for s in sentences(text)]
     sizes = [word_count(s) for s in plain]
     joined = [" ".join(s.split()) for s in plain]
     for start in range(len(plain)):
@@ -74,11 +95,11 @@ def _run_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_sentences(runs: DataFrame) -> DataFrame:
-    """key and the places (from 0) of its sentences covered by a run that is not the first
-    of its kind."""
-    firsts = runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"),
-                                     F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    later = runs.join(firsts, "run").where(F.struct("key", "start") != F.col("first"))
+    """key and the places (from 0) of its sentences covered by a run that an earlier document holds."""
+    shared = stage(runs.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                   .where("first < last").select("run", "first"), "shared_runs")
+    # written first, so that the join can split the rows of a run that very many documents share
+    later = runs.join(broadcast_if_small(shared), "run").where("key <> first")
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(covered))).alias("covered"))
 
