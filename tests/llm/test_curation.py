@@ -23,6 +23,20 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert found[9] == found[10] == found[11] == (9,)
 
 
+def words_in_line(a, b):
+    """The longest common subsequence of two lists of words, one row of the table at a time."""
+    row = np.zeros(len(b) + 1, dtype=int)
+    for word in a:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == word)))
+    return row[-1]
+
+
+def alike(a, b):
+    a, b = np.array(a.split()), np.array(b.split())
+    aligned = words_in_line(a, b)
+    return aligned >= 0.8 * (len(a) + len(b) - aligned)
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     rng, docs = random.Random(11), {}
     shared = prose(99, 60)   # in every text, so that unlike texts share sketches
@@ -32,11 +46,10 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
             for at in rng.sample(range(60, 200), 3):   # each text changes the one before it
                 words[at] = f"new{rng.random()}"
             docs[len(docs)] = " ".join(words)
-    kmers = {i: np.unique(order_minhash.kmers(t), return_index=True) for i, t in docs.items()}
     classes = {i: i for i in docs}
     for a in docs:
         for b in range(a):
-            if order_minhash.similar(kmers[a], kmers[b]) and classes[a] != classes[b]:
+            if classes[a] != classes[b] and alike(docs[a], docs[b]):
                 low, high = sorted((classes[a], classes[b]))
                 classes = {i: low if c == high else c for i, c in classes.items()}
     found = rows(order_minhash.duplicate_classes(corpus(spark, docs.items())), "doc_id", "class_id")
@@ -44,6 +57,20 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert 5 <= len(set(classes.values())) < len(docs)
 
 
+def test_texts_with_scattered_changes_are_found(spark):
+    rng, docs = random.Random(8), {}
+    for i in range(150):   # made up: one word in eleven changed, dropped or added
+        words = prose(i, 220).split()
+        docs[i] = " ".join(words)
+        for at in rng.sample(range(220), 18):
+            words[at] = rng.choice(["changed", "", f"{words[at]} added"])
+        docs[1000 + i] = " ".join(words)
+    found = rows(order_minhash.duplicate_classes(corpus(spark, docs.items())), "doc_id", "class_id")
+    together = [found[i] == found[1000 + i] for i in range(150)]
+    assert all(alike(docs[i], docs[1000 + i]) for i in range(150)) and sum(together) >= 147
+    assert len(set(found.values())) >= 150
+
+
 def test_near_duplicates_among_texts_of_one_template_are_found(spark):
     # made up: pairs at similarity 0.83, all other texts of the template at 0.74
     template, docs = " ".join(f"form{i}" for i in range(174)), []
@@ -79,7 +106,7 @@ def test_long_chains_of_links_meet_in_one_class(spark):
 def test_reordered_text_is_no_near_duplicate():
     words = prose(5, 300).split()
     moved = " ".join(words[150:] + words[:150])
-    a, b = (np.unique(order_minhash.kmers(t), return_index=True) for t in (" ".join(words), moved))
+    a, b = (order_minhash.profile(t) for t in (" ".join(words), moved))
     assert order_minhash.similar(a, a) and not order_minhash.similar(a, b)
 
 
@@ -105,6 +132,28 @@ def test_repeated_short_lines_and_texts_without_spaces_are_removed(spark):
     assert found[5] == (chinese,) and found[6] == ("另外一句话。",)
 
 
+def test_removed_sentences_equal_those_of_comparing_all_documents(spark):
+    rng, docs = random.Random(4), []
+    shared = [prose(i, 60) for i in range(4)]
+    for i in range(60):
+        own = prose(100 + i, 60)
+        docs.append((i, f"{own} {rng.choice(shared)} {own if i % 9 == 0 else ''} {rng.choice(shared)}"))
+    docs += [(100 + i, "Of " * 60 + "the " * (30 + i)) for i in range(3)]   # made up: repeated words without marks
+    holders = {}
+    for doc_id, text in docs:
+        for run, _, _ in span_dedup.sentence_runs(text):
+            holders.setdefault(run, doc_id)
+    expected = {}
+    for doc_id, text in docs:
+        gone = {start + i for run, start, length in span_dedup.sentence_runs(text) if holders[run] != doc_id for i in range(length)}
+        expected[doc_id] = ("".join(s for i, s in enumerate(span_dedup.sentences(text)) if i not in gone), len(gone))
+    found = rows(span_dedup.remove_repeated_spans(corpus(spark, docs), ["doc_id"]), "doc_id", "text", "n_removed")
+    assert found == expected
+    assert found[0] == (docs[0][1], 0)   # what a document repeats within itself stays
+    assert found[101][1] > 0 and "".join(span_dedup.sentences(docs[-1][1])) == docs[-1][1]
+    assert rows(span_dedup.remove_repeated_spans(corpus(spark, docs).where("false"), ["doc_id"]), "doc_id") == {}
+
+
 def test_benchmark_passages_match_word_for_word(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lamda mu"
     bench = spark.createDataFrame([(7, item), (7, item), (8, "tiny item"), (9, None), (10, "...")], "item_id long, text string")

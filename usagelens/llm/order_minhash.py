@@ -1,6 +1,6 @@
 """Near-duplicate documents by order MinHash, verified by banded alignment.
 
-A text's k-mers are its runs of five consecutive words, labelled with their occurrence so
+A text's k-mers are its runs of three consecutive words, labelled with their occurrence so
 that repeats count. Each of several hash functions samples the smallest few of them and
 keeps these in text order: two texts share such a sketch when they share most k-mers in the
 same order, so sketches follow edit similarity rather than set similarity.
@@ -9,9 +9,11 @@ Texts with an equal sketch meet in a bucket. Within it every text is first compa
 members only, so a bucket costs as much as it has members; groups join up through the
 links of all buckets. Buckets whose members then still belong to several classes are split by
 a second sketch and looked at again. What is still mixed after that, such as the texts made
-from one template, is joined on the rarest k-mers of each text, which finds every pair that
-is left. A candidate pair is kept when enough k-mers are shared and these line up inside a
-diagonal band.
+from one template, is joined on the rarest k-mers of each text, which finds every pair left
+that has 0.8 of its k-mers in common.
+
+A candidate pair is kept when its words line up inside a diagonal band: those in both texts, in
+the same order, have to be 0.8 of all words of the two.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -30,14 +33,14 @@ from usagelens.llm.corpus import (DOCUMENT_COLUMNS, broadcast_if_small, document
                                   read_corpus_table)
 from usagelens.workspace import stage
 
-K = 5
+K = 3
 SIMILARITY = 0.8
 SKETCHES = 12
-SAMPLED = 3
-#: The band is this share of the longer text, in k-mers, on either side of the diagonal.
+SAMPLED = 2
+#: The band is this share of the longer text, in words, on either side of the diagonal.
 BAND = 0.25
-#: Of the shared k-mers, this share has to line up in the same order.
-ALIGNED = 0.8
+#: One changed word spoils up to K k-mers, so texts with a smaller share of common ones cannot line up.
+SHARED_KMERS = 1 - K * (1 - SIMILARITY)
 #: K-mers are counted in so many cells; those that share one count as equally frequent.
 CELLS = 1 << 22
 
@@ -51,10 +54,14 @@ def _scatter(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def kmers(text: str, k: int = K) -> np.ndarray:
-    """A 64-bit hash of every run of ``k`` words; shorter texts are one run."""
+def word_codes(text: str) -> np.ndarray:
+    """A number for every word of a text."""
     found = _WORD.findall(text.lower().encode("utf-8", "surrogatepass"))
-    words = np.fromiter(map(crc32, found), dtype=np.uint64, count=len(found))
+    return np.fromiter(map(crc32, found), dtype=np.uint64, count=len(found))
+
+
+def kmers(words: np.ndarray, k: int = K) -> np.ndarray:
+    """A 64-bit hash of every run of ``k`` words; shorter texts are one run."""
     if not len(words):
         return words
     k = min(k, len(words))
@@ -76,7 +83,7 @@ def occurrences(runs: np.ndarray) -> np.ndarray:
 
 def sketches(text: str, sampled: int = SAMPLED) -> list[int]:
     """One number for each hash function: its smallest labelled k-mers, in text order."""
-    runs = kmers(text)
+    runs = kmers(word_codes(text))
     if not len(runs):
         return []
     sampled = min(sampled, len(runs))
@@ -91,31 +98,82 @@ def sketches(text: str, sampled: int = SAMPLED) -> list[int]:
     return values.view(np.int64).tolist()
 
 
-def aligned_length(places: np.ndarray) -> int:
-    """The longest run of matches that keeps the order of both texts."""
-    if len(places) < 2 or (places[1:] > places[:-1]).all():
-        return len(places)
-    tails: list[int] = []
-    for place in places.tolist():
-        at = bisect_left(tails, place)
-        tails[at:at + 1] = [place]
-    return len(tails)
-
-
-def similar(left: tuple, right: tuple, similarity: float = SIMILARITY) -> bool:
-    """Whether two texts, each given by its distinct k-mers and their first places, share
-    ``similarity`` of all their k-mers and have them in nearly the same order."""
-    (a, at_a), (b, at_b) = left, right
-    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-        return False
-    shared, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(shared) < similarity * (len(a) + len(b) - len(shared)):
+@dataclass
+class Profile:
+    """A text as its words, and its labelled k-mers in ascending order with their places."""
+
+    words: np.ndarray
+    kmers: np.ndarray
+    places: np.ndarray
+
+
+def profile(text: str) -> Profile:
+    words = word_codes(text)
+    runs = kmers(words)
+    return Profile(words, *np.unique(_scatter(runs + occurrences(runs) * _MIX), return_index=True))
+
+
+def longest_rise(places: np.ndarray) -> np.ndarray:
+    """Where the longest rising series of ``places`` stands."""
+    if (places[1:] > places[:-1]).all():
+        return np.arange(len(places))
+    lowest, ends, before = [], [], []   # the lowest end of a series of each length, where it is, and what it follows
+    for i, place in enumerate(places.tolist()):
+        at = bisect_left(lowest, place)
+        before.append(ends[at - 1] if at else -1)
+        lowest[at:at + 1], ends[at:at + 1] = [place], [i]
+    series = [ends[-1]]
+    while before[series[-1]] >= 0:
+        series.append(before[series[-1]])
+    return np.array(series[::-1])
+
+
+def common_words(left: list[int], right: list[int]) -> int:
+    """The length of the longest series of words that stands in both lists in the same order."""
+    if not left or not right:
+        return 0
+    places: dict[int, int] = {}
+    for i, word in enumerate(left):
+        places[word] = places.get(word, 0) | 1 << i
+    every = free = (1 << len(left)) - 1   # a bit goes where the series gets longer
+    for word in right:
+        taken = free & places.get(word, 0)
+        free = ((free + taken) | (free - taken)) & every
+    return len(left) - free.bit_count()
+
+
+def aligned_words(left: Profile, right: Profile) -> int:
+    """How many words of two texts line up: those of the common k-mers inside the band that keep the order of
+    both texts, and the common ones of each gap in between. 0 if too few k-mers are common."""
+    shared, in_left, in_right = np.intersect1d(left.kmers, right.kmers, assume_unique=True, return_indices=True)
+    if len(shared) < SHARED_KMERS * max(len(left.kmers), len(right.kmers)):
+        return 0
+    x, y = left.places[in_left], right.places[in_right]
+    near = np.abs(x - y) <= max(K, BAND * max(len(left.words), len(right.words)))
+    order = np.argsort(x[near])
+    x, y = x[near][order], y[near][order]
+    if not len(x):
+        return 0
+    kept = longest_rise(y)
+    x, y = x[kept], y[kept]
+    begins = np.flatnonzero(np.append(True, (np.diff(x) != 1) | (np.diff(y) != 1)))
+    lengths = np.diff(np.append(begins, len(x))) + min(K, len(left.words), len(right.words)) - 1
+    total = end_x = end_y = 0
+    for at_x, at_y, length in [*zip(x[begins].tolist(), y[begins].tolist(), lengths.tolist()),
+                               (len(left.words), len(right.words), 0)]:
+        total += common_words(left.words[end_x:at_x].tolist(), right.words[end_y:at_y].tolist())
+        total += max(0, length - max(0, end_x - at_x, end_y - at_y))   # a piece may begin inside the one before it
+        end_x, end_y = max(end_x, at_x + length), max(end_y, at_y + length)
+    return total
+
+
+def similar(left: Profile, right: Profile, similarity: float = SIMILARITY) -> bool:
+    """Whether the words that line up are ``similarity`` of all words of the two texts."""
+    sizes = len(left.words), len(right.words)
+    if min(sizes) < similarity * max(sizes):
         return False
-    x, y = at_a[in_a], at_b[in_b]
-    order = np.argsort(x)
-    x, y = x[order], y[order]
-    band = max(K, BAND * max(at_a.max(), at_b.max()))
-    return aligned_length(y[np.abs(x - y) <= band]) >= ALIGNED * len(shared)
+    aligned = aligned_words(left, right)
+    return aligned >= similarity * (sum(sizes) - aligned)
 
 
 def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +190,14 @@ def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[int, tuple] = {}
+    known: dict[int, Profile] = {}
     for batch in batches:
         kept = []
         for a, b, text_a, text_b in zip(*(batch.column(i) for i in range(4))):
             a, b = a.as_py(), b.as_py()
             if a not in known:  # candidates of one text mostly come together
-                known = {a: np.unique(kmers(text_a.as_py()), return_index=True)}
-            kept.append(similar(known[a], np.unique(kmers(text_b.as_py()), return_index=True)))
+                known = {a: profile(text_a.as_py())}
+            kept.append(similar(known[a], profile(text_b.as_py())))
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
@@ -147,19 +205,19 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts = np.zeros(CELLS, dtype=np.int64)
     for batch in batches:
         for text in batch.column(0):
-            counts[np.unique(kmers(text.as_py()) % np.uint64(CELLS))] += 1
+            counts[np.unique(kmers(word_codes(text.as_py())) % np.uint64(CELLS))] += 1
     cells = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
 
 def rarest_kmers(text: str, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """The k-mers that a near-duplicate may have as the rarest shared one, how many distinct
-    k-mers it can then have at most, and how many the text has.
+    """The k-mers that a text with ``SIMILARITY`` of its k-mers in common may have as the rarest shared
+    one, how many distinct k-mers it can then have at most, and how many this text has.
 
     If a shared k-mer is the rarest, only the ``left`` k-mers from it on can be shared. Texts of
     n and m k-mers need (n + m) * SIMILARITY / (1 + SIMILARITY) shared ones, which bounds m.
     """
-    found = np.unique(kmers(text))
+    found = np.unique(kmers(word_codes(text)))
     size = len(found)
     left = size - np.arange(size)
     reach = np.floor(left * (1 + 1 / SIMILARITY) - size + 1e-6).astype(np.int64)
@@ -235,10 +293,10 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def pairs_by_rare_kmers(bodies: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs a < b of different classes that can still be near-duplicates, among the members
+    """All pairs a < b of different classes with ``SIMILARITY`` of their k-mers in common, among the members
     of the buckets that hold several classes.
 
-    Two near-duplicates share one of their rarest k-mers. A shorter text is looked up by fewer of
+    Two such texts share one of their rarest k-mers. A shorter text is looked up by fewer of
     them than a longer one, so the k-mers of a template bring its texts together only
     where they make up most of the text. Classes are matched first, then their members,
     so a large class is never compared with itself.
@@ -301,7 +359,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     its near-duplicates. Keys are ``document_key``.
 
     Equal texts share a class, empty ones too. A NULL text is a duplicate of nothing. Texts
-    of fewer than five words have duplicates only with the same words.
+    of fewer than three words have duplicates only with the same words.
     """
     texts = docs.select("doc_id", document_key().alias("key"), F.md5(F.col("text").cast("binary")).alias("digest"), "text")
     members = bucket_members(texts)
