@@ -20,6 +20,8 @@ from usagelens.llm.word_bytes import Words, words_of
 SHINGLE = 5
 BINS = 512
 BITS = 4   # two bins make a byte
+#: Rows worked on together, which bounds the memory of a task.
+ROWS = 500
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,7 +100,7 @@ def likeness(left: Iterable[bytes], right: Iterable[bytes]) -> np.ndarray:
 
 def _fingerprint_batches(texts: list[str], near: list[tuple[int, int]], names: list[str]) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(row, ROWS) for whole in batches for row in range(0, whole.num_rows, ROWS)):
             kept = batch.num_columns - len(texts)
             # a text that stands in several rows or columns is worked out once
             every = pa.concat_arrays(batch.columns[kept:]).fill_null("").dictionary_encode()
