@@ -65,23 +65,26 @@ def run_id_of(path: Column | str) -> Column:
     return F.when(rolled, folder.substr(start, F.length(folder))).otherwise(name)
 
 
-def parse_event(line: Column) -> Column:
-    """The narrow event struct of a line that is exactly one JSON object, else NULL.
+def parse_event(line: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """The fields ``schema`` names of a line that is exactly one JSON object, else NULL.
 
     The line is parsed as the first of two array elements. Text after the object, a
     second object, single quotes, arrays and cut-off lines all break that form; an
     object with a field of an unexpected type keeps its other fields."""
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), T.ArrayType(EVENT_SCHEMA),
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), T.ArrayType(schema),
                           {"allowSingleQuotes": "false"})
     alone = F.transform(F.array(wrapped), lambda found: F.when(
         (F.size(found) == 2) & F.get(found, F.lit(1)).isNull(), F.get(found, F.lit(0))))
     return F.get(alone, F.lit(0))
 
 
-def has_text_event(line: Column) -> Column:
-    """Whether the top-level ``Event`` field of a JSON object is a string."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.Event", "variant"))
-    return F.coalesce(kind == "STRING", F.lit(False))
+def has_text_event(line: Column, event: Column) -> Column:
+    """Whether the ``Event`` field of a line's JSON object is a string; ``event`` is that field read as text.
+
+    Only a text that could stand for a number, true, false, an object or an array is looked at again."""
+    other = event.rlike(r"^([-0-9{\[]|true$|false$)")
+    kind = F.schema_of_variant(F.from_json(line, T.StructType([T.StructField("Event", T.VariantType())]))["Event"])
+    return F.when(~other, F.lit(True)).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
 
 
 def event_fields(parsed: Column) -> dict[str, Column]:

@@ -203,7 +203,7 @@ def stage_task_durations(lines: DataFrame) -> DataFrame:
     ev = F.col("_ev")
     launch, finish = ev["Task Info"]["Launch Time"], ev["Task Info"]["Finish Time"]
     return (lines.filter(might_be([TASK_END]))
-            .select("log_path", parsed_once(F.from_json(F.col("line"), TASK_STAGE_SCHEMA))
+            .select("log_path", parsed_once(parse_event(F.col("line"), TASK_STAGE_SCHEMA))
                     .alias("_ev"))
             .select(run_id_of("log_path").alias("run_id"), ev["Event"].alias("event"),
                     ev["Stage ID"].alias("stage_id"), launch.alias("launch_ms"),
@@ -234,7 +234,7 @@ def stage_skew_report(lines: DataFrame, accuracy: int = GROUP_QUANTILE_ACCURACY)
 
 def _usable(parsed: DataFrame) -> Column:
     # The narrow parse renders other JSON types as text, so the type is checked.
-    return F.col("is_event") & F.col("event").isNotNull() & has_text_event(F.col("line"))
+    return F.col("is_event") & F.col("event").isNotNull() & has_text_event(F.col("line"), F.col("event"))
 
 
 def bad_event_lines(lines: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions.jobs import month_number, period_of
-from usagelens.operators import breakdowns, capacity, report, usage
+from usagelens.operators import breakdowns, capacity, change_points, grants, report, run_times, usage, users
 from usagelens.operators.jobs import enriched_job_rows, job_rows
 from usagelens.sources.jobs import ACCOUNTING_COLUMNS
 from usagelens.sources.tables import read_job_records, read_report_requests, read_table
+from usagelens.workspace import publish, stage, table_path, version_path
 
 
 def enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +211,51 @@ def daily_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.allocation_burn(enriched_jobs(spark, data_dir), read_table(spark, data_dir, "account_grants"))
+
+
+def load_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a cluster's daily load moved to a new level."""
+    return change_points.load_change_points(daily_cluster_load(spark, data_dir))
+
+
+def _job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return job_rows(read_job_records(spark, data_dir))
+
+
+def grant_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grants.grant_at_submission(_job_rows(spark, data_dir), read_table(spark, data_dir, "job_times"),
+                                      read_table(spark, data_dir, "account_grants"))
+
+
+def grant_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge every job row to the grants that cover it, write these charges as the ``grant_charges`` table, and
+    return what each grant paid for."""
+    granted = read_table(spark, data_dir, "account_grants")
+    charges = grants.grant_charges(enriched_jobs(spark, data_dir), read_table(spark, data_dir, "job_times"), granted)
+    path = version_path(table_path(spark, "grant_charges", data_dir))
+    charges.write.parquet(path)
+    publish(spark, path)
+    return grants.grant_ledger(spark.read.schema(charges.schema).parquet(path), granted)
+
+
+def user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_bursts(_job_rows(spark, data_dir), read_table(spark, data_dir, "job_times"))
+
+
+def user_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of every month's users and compare the months by these summaries."""
+    return users.user_turnover(stage(users.monthly_user_sketches(enriched_jobs(spark, data_dir)), "monthly_users"))
+
+
+def project_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.project_groups(_job_rows(spark, data_dir))
+
+
+def run_time_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every partition's distribution of run times and rank the jobs by it."""
+    jobs = _job_rows(spark, data_dir)
+    return run_times.run_time_rank(jobs, stage(run_times.run_time_distributions(jobs), "run_time_distributions"))
+
+
+def unusual_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_times.unusual_run_times(_job_rows(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import events, runs
+from usagelens.operators import diagnosis, events, runs
 from usagelens.sources.tables import (
     read_driver_log_lines, read_event_log_lines, read_run_manifest,
 )
@@ -113,3 +113,11 @@ def run_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_site_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.call_site_times(read_run_manifest(spark, data_dir), read_driver_log_lines(spark, data_dir))
+
+
+def driver_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.driver_log_patterns(read_driver_log_lines(spark, data_dir))
+
+
+def setting_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.setting_differences(read_run_manifest(spark, data_dir), read_event_log_lines(spark, data_dir))

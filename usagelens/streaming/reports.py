@@ -32,7 +32,7 @@ from usagelens.workspace import fresh_path, is_folder
 FILES_PER_BATCH = 1000
 
 
-def _file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None,
+def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None,
                  max_files_per_trigger: int | None) -> DataFrame:
     reader = (spark.readStream.schema(SCHEMAS[table])
               .option("pathGlobFilter", file_glob or "*.parquet"))
@@ -47,7 +47,7 @@ def start_monthly_summary_stream(spark: SparkSession, folder: str, summary_path:
                                  available_now: bool = True) -> StreamingQuery:
     """Keep the monthly job summary at ``summary_path`` current over export
     lines (``job_records`` shape) arriving as Parquet files in ``folder``."""
-    lines = _file_stream(spark, folder, "job_records", file_glob, max_files_per_trigger)
+    lines = file_stream(spark, folder, "job_records", file_glob, max_files_per_trigger)
     summary = monthly_summary(enriched_job_rows(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +65,7 @@ def start_run_metrics_stream(spark: SparkSession, folder: str, store: str, check
                              available_now: bool = True) -> StreamingQuery:
     """Keep per-run metrics in the run store at ``store`` current over
     event-log lines (``event_log_lines`` shape) arriving as Parquet files."""
-    lines = _file_stream(spark, folder, "event_log_lines", file_glob, max_files_per_trigger)
+    lines = file_stream(spark, folder, "event_log_lines", file_glob, max_files_per_trigger)
     totals = run_aggregates(lines)
     metrics = totals.select(
         "run_id", "stages_submitted", "stages_completed", "total_tasks",
@@ -85,7 +85,7 @@ def start_run_metrics_stream(spark: SparkSession, folder: str, store: str, check
     return writer.start()
 
 
-def _stream_home(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str, str]:
+def stream_home(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str, str]:
     """The folder to stream for a stored table, its file-name filter, and a new folder for
     the stream's state. A table is a folder of part files or one file; either may have been
     rewritten since an earlier call, so no state is taken over from one."""
@@ -99,7 +99,7 @@ def streaming_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored export lines of ``data_dir`` through the monthly
     summary and return the summary table once everything has arrived. Every call
     reads the whole table; ``start_monthly_summary_stream`` resumes from a checkpoint."""
-    folder, files, home = _stream_home(spark, data_dir, "job_records", "monthly_summary_stream")
+    folder, files, home = stream_home(spark, data_dir, "job_records", "monthly_summary_stream")
     start_monthly_summary_stream(spark, folder, f"{home}/summary", f"{home}/checkpoint",
                                  file_glob=files).awaitTermination()
     return spark.read.parquet(f"{home}/summary").select(
@@ -110,7 +110,7 @@ def streaming_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored event-log lines of ``data_dir`` through the run
     metrics and return the run store once everything has arrived. Every call
     reads the whole table; ``start_run_metrics_stream`` resumes from a checkpoint."""
-    folder, files, home = _stream_home(spark, data_dir, "event_log_lines", "run_metrics_stream")
+    folder, files, home = stream_home(spark, data_dir, "event_log_lines", "run_metrics_stream")
     start_run_metrics_stream(spark, folder, f"{home}/store", f"{home}/checkpoint",
                              file_glob=files).awaitTermination()
     return read_run_metrics_store(spark, f"{home}/store")
