@@ -1,6 +1,5 @@
 """Stored summary and run tables: re-delivery replaces, repeats change nothing."""
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from fixtures import HAND_JOBS, job_record
 from usagelens.operators.events import run_metrics
 from usagelens.operators.jobs import enriched_job_rows
 from usagelens.operators.usage import monthly_summary
+from usagelens.plans import stores
 from usagelens.plans.stores import (
     merge_monthly_summary, read_monthly_summary_store, read_run_metrics_store, upsert_run_metrics,
 )
@@ -68,48 +68,35 @@ def test_upsert_replaces_a_runs_row(spark, scratch):
     assert got["app-2"].total_tasks == 7 and len(got) == 2
 
 
-def test_run_store_keeps_a_fixed_number_of_buckets(spark, scratch):
-    """Many runs share few bucket folders; upserts across buckets replace
-    exactly the delivered runs."""
-    from usagelens.plans.stores import upsert_run_rows
-    submitted = '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Number of Tasks":%d}}'
-    lines = spark.createDataFrame(
-        [(f"spark-events/app-{i}", 1, submitted % i) for i in range(1, 21)],
-        SCHEMAS["event_log_lines"])
-    store = os.path.join(scratch, "runs")
-    upsert_run_rows(run_metrics(lines), store, buckets=4)
-    folders = [d for d in os.listdir(store) if d.startswith("run_bucket=")]
-    assert 1 <= len(folders) <= 4
-    again = spark.createDataFrame(
-        [(f"spark-events/app-{i}", 1, submitted % (100 + i)) for i in (3, 17)],
-        SCHEMAS["event_log_lines"])
-    upsert_run_rows(run_metrics(again), store, buckets=4)
-    got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
-    assert got == {f"app-{i}": (100 + i if i in (3, 17) else i) for i in range(1, 21)}
-    assert not os.listdir(store + "_staging")
-
-
-def test_an_upsert_stopped_during_its_swap_loses_no_run(spark, scratch, monkeypatch):
-    from usagelens.plans import stores
+def _metrics(spark, tasks):
     submitted = '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Number of Tasks":%d}}'
+    return run_metrics(spark.createDataFrame(
+        [(f"spark-events/app-{i}", 1, submitted % n) for i, n in tasks.items()], SCHEMAS["event_log_lines"]))
 
-    def metrics(tasks):
-        return run_metrics(spark.createDataFrame(
-            [(f"spark-events/app-{i}", 1, submitted % n) for i, n in tasks.items()], SCHEMAS["event_log_lines"]))
 
+def test_upserts_replace_exactly_the_delivered_runs(spark, scratch):
     store = os.path.join(scratch, "runs")
-    stores.upsert_run_rows(metrics({i: i for i in range(1, 9)}), store, buckets=2)
+    stores.upsert_run_rows(_metrics(spark, {i: i for i in range(1, 21)}), store)
+    before = read_run_metrics_store(spark, store)   # a reader of the earlier version
+    stores.upsert_run_rows(_metrics(spark, {3: 103, 17: 117, 30: 30}), store)
+    got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
+    assert got == {f"app-{i}": {3: 103, 17: 117}.get(i, i) for i in [*range(1, 21), 30]}
+    assert {r.run_id: r.total_tasks for r in before.collect()} == {f"app-{i}": i for i in range(1, 21)}
 
-    def stop_halfway(df, path, key):
-        for row in df.select(key).distinct().collect():   # Spark removes the old buckets first
-            shutil.rmtree(os.path.join(path, f"{key}={row[key]}"))
+
+def test_an_upsert_that_stops_loses_no_run(spark, scratch, monkeypatch):
+    def stop(*_):
         raise KeyboardInterrupt
 
+    store = os.path.join(scratch, "runs")
+    with pytest.raises(FileNotFoundError):
+        read_run_metrics_store(spark, store)
+    stores.upsert_run_rows(_metrics(spark, {i: i for i in range(1, 9)}), store)
     with monkeypatch.context() as patched:
-        patched.setattr(stores, "_overwrite_partitions", stop_halfway)
+        patched.setattr(stores, "publish", stop)
         with pytest.raises(KeyboardInterrupt):
-            stores.upsert_run_rows(metrics({3: 103}), store, buckets=2)
-    for _ in range(2):   # the second one finds nothing left to repeat
-        stores.upsert_run_rows(metrics({5: 105}), store, buckets=2)
+            stores.upsert_run_rows(_metrics(spark, {3: 103}), store)
+    assert {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()} == {f"app-{i}": i for i in range(1, 9)}
+    stores.upsert_run_rows(_metrics(spark, {3: 103, 5: 105}), store)   # tried again, with another run
     got = {r.run_id: r.total_tasks for r in read_run_metrics_store(spark, store).collect()}
     assert got == {f"app-{i}": {3: 103, 5: 105}.get(i, i) for i in range(1, 9)}

@@ -8,7 +8,6 @@ produce: only rows of job exports, tagged with ``period`` and ``month_no``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

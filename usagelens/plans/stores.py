@@ -1,22 +1,16 @@
 """Stored tables kept current as new files are delivered.
 
-Parquet has no MERGE, so each store keeps one partition per delivery key
-(an export file, or a run) and a merge rewrites only the partitions of the
-keys it delivers, with dynamic partition overwrite. Re-delivering a key
-replaces its earlier contribution; delivering the same data twice leaves
-the store unchanged. Partition folders are named by a hash of the key, so
-any text is a safe key.
-
-The summary store has one partition per delivered export file (a few per
-month). The run store would need one per run, which at millions of runs is
-millions of tiny folders, so runs are hashed into a fixed number of buckets
-and an upsert rewrites only the buckets its runs fall in.
+Re-delivering a key (an export file, or a run) replaces its earlier contribution;
+delivering the same data twice leaves the store unchanged.
+
+The summary store has one partition per delivered export file (a few per month), named by a
+hash of the file, and a merge rewrites only the partitions of the files it delivers.
+The run store has one small row per run: an upsert writes the whole table as a new version and
+then publishes it, so readers always see a complete table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +18,7 @@ from pyspark.sql import types as T
 from usagelens.operators.events import run_metrics
 from usagelens.operators.jobs import enrich_jobs, job_rows
 from usagelens.sources.tables import read_event_log_lines, read_job_records
-from usagelens.workspace import fresh_path, interrupted_swaps, path_exists, publish, remove_staging
+from usagelens.workspace import current_version, fresh_path, publish, version_path
 
 SUMMARY_KEYS = ("period", "month_no", "agency", "cluster", "outcome")
 
@@ -42,13 +36,8 @@ RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("shuffle_read_mb", T.DoubleType()),
     T.StructField("shuffle_read_legacy_mb", T.DoubleType()),
     T.StructField("shuffle_write_mb", T.DoubleType()), T.StructField("task_span_s", T.DoubleType()),
-    T.StructField("run_bucket", T.IntegerType()),
 ])
 
-# Buckets of the run store: enough to keep each upsert's rewrite small,
-# few enough that folders never number more than this.
-RUN_BUCKETS = 256
-
 
 def _key(column: str):
     return F.sha2(F.col(column), 256)
@@ -111,58 +100,23 @@ def merge_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- run metrics store -----------------------------------------------------------
 
-def _swap_buckets(spark: SparkSession, staging: str, store: str) -> None:
-    """Replace the store's buckets by the merged ones in ``staging`` and mark it as done."""
-    _overwrite_partitions(spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/merged"),
-                          store, "run_bucket")
-    publish(spark, staging)
-
-
-def upsert_run_rows(metrics: DataFrame, store: str, buckets: int = RUN_BUCKETS) -> None:
+def upsert_run_rows(metrics: DataFrame, store: str) -> None:
     """Upsert per-run rows (``run_metrics`` shape) into the store keyed by
     run_id: a delivered run's row replaces its stored one, other runs are
     untouched.
 
-    Runs live in ``buckets`` partitions by a hash of run_id. A new store is
-    written directly. Otherwise the delivered rows are written once to a
-    staging folder (so they are computed once); the stored rows of the
-    buckets they touch, minus the replaced runs, are added, and those buckets
-    alone are then swapped into the store by dynamic partition overwrite.
-    Untouched buckets are neither read nor written. Staging is needed because
-    Spark cannot overwrite a folder it is reading.
-
-    An upsert stopped during the swap may leave buckets missing from the store, but
-    their merged rows are complete in staging: the next upsert, such as the retry, first
-    repeats that swap. One upsert at a time may write to a store."""
+    The delivered rows and the current version are reduced to the newest row of each run,
+    written as the next version and published. An upsert that stops before leaves the
+    current version as it was. One upsert at a time may write to a store."""
     spark = metrics.sparkSession
-    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
-    bucketed = metrics.withColumn("run_bucket", bucket)
-    if not path_exists(spark, store):
-        # A new store has nothing to merge with: one write, one file per bucket.
-        (bucketed.repartition("run_bucket").write.mode("overwrite")
-         .partitionBy("run_bucket").parquet(store))
-        return
-    staging_home = f"{store.rstrip('/')}_staging"
-    for stopped in interrupted_swaps(spark, staging_home):
-        _swap_buckets(spark, stopped, store)
-    staging = f"{staging_home}/{uuid.uuid4().hex}"
-    bucketed.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{staging}/delivered")
-    delivered = spark.read.schema(RUN_METRICS_SCHEMA).parquet(f"{staging}/delivered")
-    # At most ``buckets`` small ints, so they are taken to the driver and the
-    # store is read with a partition filter: only touched buckets' folders
-    # are opened.
-    touched = [r.run_bucket for r in delivered.select("run_bucket").distinct().collect()]
-    kept = (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
-            .filter(F.col("run_bucket").isin(touched))
-            .join(delivered.select("run_id"), "run_id", "left_anti"))
-    # One task per bucket, so every bucket is rewritten as a single file.
-    (kept.unionByName(delivered).repartition("run_bucket").write.mode("overwrite")
-     .partitionBy("run_bucket").parquet(f"{staging}/merged"))
-    publish(spark, f"{staging}/merged")
-    _swap_buckets(spark, staging, store)
-    # The merged rows go first, so a stop in between cannot look like an unfinished swap.
-    remove_staging(spark, f"{staging}/merged")
-    remove_staging(spark, staging)
+    columns = RUN_METRICS_SCHEMA.fieldNames()
+    rows = metrics.select(*columns, F.lit(1).alias("_delivered"))
+    if current_version(spark, store):
+        rows = rows.union(read_run_metrics_store(spark, store).select(*columns, F.lit(0)))
+    version = version_path(store)
+    (rows.groupBy("run_id").agg(F.max_by(F.struct(*columns[1:]), "_delivered").alias("newest"))
+     .select("run_id", "newest.*").write.parquet(version))
+    publish(spark, version)
 
 
 def upsert_run_metrics(lines: DataFrame, store: str) -> None:
@@ -172,8 +126,11 @@ def upsert_run_metrics(lines: DataFrame, store: str) -> None:
 
 
 def read_run_metrics_store(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.schema(RUN_METRICS_SCHEMA).parquet(store)
-            .drop("run_bucket"))
+    """The last complete version of the run-metrics store."""
+    path = current_version(spark, store)
+    if path is None:
+        raise FileNotFoundError(f"no run metrics have been delivered to {store}")
+    return spark.read.schema(RUN_METRICS_SCHEMA).parquet(path)
 
 
 def upsert_run_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,16 +83,6 @@ def publish(spark: SparkSession, version: str) -> None:
     fs.create(marker, True).close()
 
 
-def interrupted_swaps(spark: SparkSession, staging_home: str) -> list[str]:
-    """Staging folders below ``staging_home`` whose ``merged`` table is complete but which
-    were never marked as done themselves."""
-    fs, _ = _filesystem(spark, staging_home)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    complete = fs.globStatus(path(f"{staging_home}/*/merged/{MARKER}")) or []
-    folders = [m.getPath().getParent().getParent().toString() for m in complete]
-    return [f for f in folders if not path_exists(spark, f"{f}/{MARKER}")]
-
-
 def current_version(spark: SparkSession, home: str) -> str | None:
     """The newest published version below ``home``, or None."""
     fs, hadoop_path = _filesystem(spark, home)
