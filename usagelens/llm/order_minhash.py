@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.corpus import (DOCUMENT_COLUMNS, broadcast_if_small, document_key,
                                   read_corpus_table)
+from usagelens.operators.components import connected_classes
 from usagelens.workspace import stage
 
 K = 3
@@ -333,25 +334,16 @@ def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
         _verify_batches, "a long, b long"), "near_duplicate_links")
 
 
-def connected_classes(links: DataFrame) -> DataFrame:
-    """The smallest key each linked key is connected with: key, class.
-
-    Each round takes the smallest class among a key's neighbours and then jumps to that
-    class's own class, so long chains shorten by half; it ends when nothing changes.
-    """
-    both = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "near_links")
-    classes = stage(both.groupBy(F.col("a").alias("key")).agg(
-        F.least(F.min("b"), F.col("key")).alias("class")), "near_classes")
-    while True:
-        heard = both.join(classes, both["b"] == classes["key"]).groupBy("a").agg(F.min("class").alias("heard"))
-        nearest = classes.join(heard, classes["key"] == heard["a"]).select(
-            "key", F.least("class", "heard").alias("near"), F.col("class").alias("before"))
-        jump = classes.select(F.col("key").alias("near"), F.col("class").alias("further"))
-        after = stage(nearest.join(jump, "near").select(
-            "key", F.least("near", "further").alias("class"), "before"), "near_classes")
-        classes = after.select("key", "class")
-        if after.where("class <> before").isEmpty():
-            return classes
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after further links a, b, some of whose keys may have had no class. Only the classes that the new
+    links touch are connected anew."""
+    ends = [classes.select(F.col("key").alias(end), F.col("class").alias(f"class_{end}")) for end in ("a", "b")]
+    between = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).where("a <> b")
+    fresh = links.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key", "left_anti")
+    merged = connected_classes(between).select(F.col("key").alias("class"), F.col("class").alias("joined"))
+    return stage(classes.union(fresh.select("key", F.col("key").alias("class"))).join(merged, "class", "left").select(
+        "key", F.coalesce("joined", "class").alias("class")), "near_classes")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -366,16 +358,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     bodies = stage(texts.select("key", "text").join(broadcast_if_small(members.select("key").distinct()), "key", "left_semi")
                    .dropDuplicates(["key"]), "candidate_texts")
     tried = stage(candidate_pairs(members), "near_candidates")
-    links = verified_links(bodies, tried)
-    classes = connected_classes(links)
+    classes = connected_classes(verified_links(bodies, tried))
     further = verified_links(bodies, stage(
         pairs_between_classes(members, classes).join(tried, ["a", "b"], "left_anti"), "further_candidates"))
     if not further.isEmpty():
-        links = links.union(further)
-        classes = connected_classes(links)
+        classes = joined_classes(classes, further)
     last = verified_links(bodies, stage(pairs_by_rare_kmers(bodies, members, classes), "last_candidates"))
     if not last.isEmpty():
-        classes = connected_classes(links.union(last))
+        classes = joined_classes(classes, last)
     narrow = stage(texts.drop("text"), "text_digests")
     copies = stage(narrow.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_texts")
