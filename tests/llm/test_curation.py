@@ -185,14 +185,18 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.harmless_documents(table, untaught).count() == 202
 
 
-def test_clauses_are_named_by_the_grammar():
-    scanner = toxicity.ToxicityModel(["grumbo"]).scanner()
-    kinds = dict(zip(toxicity.KINDS, range(len(toxicity.KINDS))))
-    cases = {"you grumbo": "directed", "what a grumbo": "plain", "he is not a grumbo": "negated",
-             "she said that grumbo left": "reported", "i will hurt you": "threat"}
-    for text, kind in cases.items():
-        counts = toxicity.clause_counts(text, scanner)
-        assert counts[kinds[kind]] == 1 and sum(counts) == 1, text
+def test_clauses_are_read_by_the_grammar():
+    model = toxicity.ToxicityModel({"grumbo": 1.0})
+    # made up: D directed, I plain, J denied, Q reported, U target after an insult, X threat
+    cases = {"you grumbo": "D", "what a grumbo": "I", "he is not a grumbo": "J", "she said that grumbo left": "Q",
+             "i will hurt you": "X", "i will never hurt you": "", "he said he will hurt you": "", "a grumbo you are": "IU",
+             "he is not a grumbo but you are a grumbo": "JD", "he is not one of those who call people grumbo": "I",
+             "she said no but i will hurt you": "X", "nothing here": ""}
+    for text, kinds in cases.items():
+        found = [kind for clause in toxicity.clauses(text, model.scanner()) for kind, _ in toxicity.matches(clause, model)]
+        assert "".join(found) == kinds, text
+    weights = [toxicity.toxic_weight(t, model, model.scanner()) for t in ("not a grumbo", "said grumbo", "a grumbo", "you grumbo", "will hurt you")]
+    assert weights == sorted(weights) and len(set(weights)) == 5
 
 
 def test_languages_are_told_apart(spark):

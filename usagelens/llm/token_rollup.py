@@ -24,15 +24,16 @@ TOKENIZERS: dict[str, str] = {
 }
 
 
-def count_tokens(docs: DataFrame, tokenizers: dict[str, str] | None = None) -> DataFrame:
-    """One inserted row per document and tokenizer version, with n_tokens. A version is a regular
+def count_tokens(docs: DataFrame, tokenizers: dict[str, str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One inserted row per document and tokenizer version, with n_tokens and the columns ``keep``. A version is a regular
     expression that matches one token. NULL and empty texts have no tokens."""
     versions = tokenizers or TOKENIZERS
     counts = F.array(*[F.struct(F.lit(name).alias("tokenizer_version"), F.coalesce(
         F.regexp_count("text", F.lit(pattern)), F.lit(0)).cast("long").alias("n_tokens"))
         for name, pattern in versions.items()])
-    return docs.select("source", "lang", F.inline(counts)).select(
-        F.lit("insert").alias("change"), *GROUP, "n_tokens", F.lit(None).cast("long").alias("old_tokens"))
+    keep = keep or []
+    return docs.select("source", "lang", *keep, F.inline(counts)).select(
+        *keep, F.lit("insert").alias("change"), *GROUP, "n_tokens", F.lit(None).cast("long").alias("old_tokens"))
 
 
 def signed_totals(changes: DataFrame) -> DataFrame:
