@@ -289,7 +289,7 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     ends = parts.groupBy("bucket", "second").agg(F.min(member).alias("low"), F.max(member).alias("high")).where(
         "low.class < high.class")
     return (parts.join(ends, ["bucket", "second"])
-            .select("key", "class", F.explode(F.array("low", "high")).alias("end")).where("class <> end.class")
+            .select("key", F.explode(F.filter(F.array("low", "high"), lambda end: end["class"] != F.col("class"))).alias("end"))
             .select(*_pairs("key", "end.key")).distinct())
 
 
