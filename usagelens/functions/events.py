@@ -78,11 +78,12 @@ def parse_event(line: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     return F.get(alone, F.lit(0))
 
 
-def has_text_event(line: Column, event: Column) -> Column:
-    """Whether the ``Event`` field of a line's JSON object is a string; ``event`` is that field read as text.
+def has_text_event(line: Column, event: Column | None = None) -> Column:
+    """Whether the ``Event`` field of a line's JSON object is a string.
 
-    Only a text that could stand for a number, true, false, an object or an array is looked at again."""
-    other = event.rlike(r"^([-0-9{\[]|true$|false$)")
+    With ``event``, that field read as text, only a text that could stand for a number, true, false, an
+    object or an array is looked at again."""
+    other = F.lit(True) if event is None else event.rlike(r"^([-0-9{\[]|true$|false$)")
     kind = F.schema_of_variant(F.from_json(line, T.StructType([T.StructField("Event", T.VariantType())]))["Event"])
     return F.when(~other, F.lit(True)).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
 
