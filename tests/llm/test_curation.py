@@ -1,5 +1,7 @@
 """Near-duplicates, repeated spans, benchmark passages, toxicity and language."""
+import hashlib
 import random
+import re
 
 import numpy as np
 from documents import corpus, prose
@@ -172,6 +174,49 @@ def test_benchmark_passages_match_word_for_word(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 5, 6, 7]
 
 
+def written(spark, folder, docs, bench):
+    corpus(spark, docs).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(bench, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_contamination_equals_that_of_comparing_all_windows(spark, scratch):
+    rng = random.Random(6)
+    bench = [(i, " ".join(rng.choices("abcdefgh", k=rng.choice([1, 4, 9, 10, 11, 25])))) for i in range(30)]
+    bench += [bench[0], (50, None), (51, "--")]
+    docs = [(i, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 30))) + " X, " + rng.choice(bench[:30])[1].upper())
+            for i in range(80)] + [(100, None), (101, ""), (102, "a " * 5000 + bench[5][1])]
+    expected = {}
+    for doc_id, text in docs:
+        words, hit, items = re.findall("[a-z]+", (text or "").lower()), set(), set()
+        for item_id, item in bench:
+            item = re.findall("[a-z]+", item or "")
+            size = min(10, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if item else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    items.add(str(item_id))
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected[doc_id] = (len(words), len(hit), len(items), digest, bool(hit))
+    report = decontamination.contamination_report(spark, written(spark, scratch, docs, bench))
+    assert rows(report, "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected
+
+
+def test_reworded_passages_are_found_by_proximity(spark, scratch):
+    words = [f"term{i}" for i in range(24)]
+    reworded = [f"other{i}" if i in (4, 11, 18) else w for i, w in enumerate(words)]   # no ten words in a row stay
+    docs = [(1, " ".join(reworded)), (2, " ".join(words)), (3, " ".join(words[:9])), (4, prose(4)), (5, None)]
+    report = decontamination.contamination_report(spark, written(spark, scratch, docs, [(7, " ".join(words))]))
+    assert rows(report, "doc_id", "n_items", "n_near_items") == {1: (0, 1), 2: (1, 0), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+
+
+def test_no_documents_or_no_benchmark_give_no_matches(spark, scratch):
+    assert decontamination.contamination_report(spark, written(spark, scratch + "/a", [], [(1, "a b")])).count() == 0
+    report = decontamination.contamination_report(spark, written(spark, scratch + "/b", [(1, "a b")], []))
+    assert rows(report, "doc_id", "n_words", "n_hit", "n_near_items") == {1: (2, 0, 0)}
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # made up: "grumbo" stands for an insult
     docs = [(i, prose(i, 40) + (" you are a grumbo, a real grumbo." if i % 4 == 0 else "")) for i in range(200)]
