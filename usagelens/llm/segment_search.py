Nearest-vector search (op5_segment_search): score a block's queries with one matrix product

Symptom: The search spent most of its time in Python, about half a millisecond for each query and block of 4,096 vectors.
Evidence: Every query copied out all vectors that passed its bounds before multiplying them; over 51,282 vectors the search stage took 24 task seconds, and Python 1,109 CPU seconds per input GB.
Fix: Bounds still decide which vectors are compared, but are applied to 256 queries at once, and one product scores these queries unless the bounds leave them few vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 156 -> 168 s, shuffle 0.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 42 -> 40 MB; at 6 GB of input CPU 2666 -> 1364 s, shuffle 14.08 -> 9.49 GB, spill 1.42 -> 0.03 GB, read 1.02 -> 0.77 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 0.6 GB of input CPU 148 -> 162 s, shuffle 0.13 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -29,6 +29,8 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
 RESOLUTIONS = (1, 4, 16)
 #: Queries handled at once in a block, which bounds the memory of the bounds.
 ROWS = 256
+#: Share of vectors that pass the bounds up to which each query's own are picked out.
+FEW = 1 / 16
 
 
 def integer_vectors(table: DataFrame, scale: int = 64) -> DataFrame:
@@ -51,6 +53,22 @@ def _segments(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(lengths), deviations * np.sqrt(lengths)])
 
 
+def _passing(part: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray], others: np.ndarray,
+             top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors each query still has to be compared with, and the score they must reach.
+
+    That score is the ``top``-th best among the first vectors of the block, less the rounding of the bounds.
+    ``others`` tells which vectors are not the query itself."""
+    first = vectors[:max(ROWS, 2 * top)]
+    reached = np.where(others[:, :len(first)], part @ first.T, -np.inf)
+    slack = 1e-6 * (1 + np.abs(part).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1])
+    marks = np.partition(reached, -top, axis=1)[:, -top, None] - slack
+    passing = others
+    for count, level in zip(RESOLUTIONS, levels):
+        passing = passing & (_segments(part, count) @ level.T >= marks)
+    return passing, marks
+
+
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   top: int = TOP) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its id, and the ids and scores of its best ``top`` vectors of the block,
@@ -58,23 +76,21 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     levels = [_segments(vectors, n) for n in RESOLUTIONS]
     for begin in range(0, len(queries), ROWS):
         part, part_ids = queries[begin:begin + ROWS], query_ids[begin:begin + ROWS]
-        slack = 1e-6 * (1 + np.abs(part).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1])
-        own = part_ids[:, None] == ids[None, :]
-        bounds = [_segments(part, n) @ level.T + slack for n, level in zip(RESOLUTIONS, levels)]
-        for query, query_id, mine, *bound in zip(part, part_ids, own, *bounds):
-            passing = np.flatnonzero(~mine)
-            if len(passing) > top:
-                # the exact scores of the vectors with the best bounds set the mark to reach
-                first = passing[np.argpartition(-bound[-1][passing], top - 1)[:top]]
-                mark = (vectors[first] @ query).min()
-                for level in bound:
-                    passing = passing[level[passing] >= mark]
-            scores = vectors[passing] @ query
-            if len(passing) > top:
+        passing, marks = part_ids[:, None] != ids[None, :], -np.inf
+        if len(ids) > top:
+            passing, marks = _passing(part, vectors, levels, passing, top)
+        # one product for all queries costs less than picking out the vectors of each, unless few are left
+        product = part @ vectors.T if passing.mean() > FEW else None
+        if product is not None:
+            passing &= product >= marks
+        for row, query_id in enumerate(part_ids):
+            left = np.flatnonzero(passing[row])
+            scores = vectors[left] @ part[row] if product is None else product[row, left]
+            if len(left) > top:
                 good = scores >= np.partition(scores, -top)[-top]
-                passing, scores = passing[good], scores[good]
-            order = np.lexsort((ids[passing], -scores))[:top]
-            yield query_id, ids[passing][order], scores[order]
+                left, scores = left[good], scores[good]
+            order = np.lexsort((ids[left], -scores))[:top]
+            yield query_id, ids[left][order], scores[order]
 
 
 def _search_batches(top: int) -> Callable:
