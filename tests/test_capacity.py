@@ -1,5 +1,7 @@
 """Hand-worked queue waits, daily load, allocation use, idle time and call sites."""
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 from usagelens.operators import capacity, runs
 
@@ -27,6 +29,32 @@ def test_daily_load_cuts_jobs_at_midnight(spark):
     assert found == {dt.date(1970, 1, 1): (1, 3.0, 3), dt.date(1970, 1, 2): (3, 21.0, 13)}
 
 
+def test_daily_load_equals_counting_every_second(spark):
+    rng, day = random.Random(4), 86400
+    jobs = [(rng.choice([None, *range(60)]), rng.choice(["ARM", "GPU"]), rng.choice([None, 0, 1, 2, 7])) for _ in range(150)]
+    starts = [rng.choice([-day, -5000, 0, 3599, 3600, day - 1, day, rng.randrange(2 * day)]) for _ in range(60)]
+    times = [(i, 0, start, start + rng.choice([-1, 0, 1, 3600, day, rng.randrange(2 * day)])) for i, start in enumerate(starts)]
+    times += times[:9] + [(10, 0, None, 5), (11, 0, 5, None)]   # repeated times count each time
+    most = {}
+    for job_id, cluster, nodes in jobs:
+        most[job_id, cluster] = max(nodes or 0, most.get((job_id, cluster), 0))
+    in_use, count = Counter(), Counter()
+    for (job_id, cluster), nodes in most.items():
+        for start, end in [t[2:] for t in times if t[0] == job_id and nodes and None not in t]:
+            in_use.update({(cluster, second): nodes for second in range(start, end)})
+            count.update({(cluster, d) for d in range(start // day, (end - 1) // day + 1) if end > start})
+    by_day = defaultdict(list)
+    for (cluster, at), nodes in in_use.items():
+        by_day[cluster, at // day].append(nodes)
+    report = capacity.daily_cluster_load(
+        spark.createDataFrame(jobs, "JobIDRaw long, cluster string, NNodes long"),
+        spark.createDataFrame(times, "JobIDRaw long, Submit long, Start long, End long"))
+    # jobs, their times, the changes by hour and the hours by day are each shuffled once
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert {((r.cluster, (r.day - dt.date(1970, 1, 1)).days), r.jobs, round(r.node_hours * 3600), r.peak_nodes)
+            for r in report.collect()} == {(k, count[k], sum(v), max(v)) for k, v in by_day.items()}
+
+
 def test_allocation_use_starts_with_the_earliest_grant_in_force(spark):
     jobs = spark.createDataFrame([("a", m, 3600) for m in (1, 2, 3, 4)] + [("b", 1, 3600)],
                                  "Account string, month_no int, billed_seconds long")

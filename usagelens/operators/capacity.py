@@ -28,30 +28,37 @@ def cluster_queue_wait(jobs: DataFrame, times: DataFrame) -> DataFrame:
 def daily_cluster_load(jobs: DataFrame, times: DataFrame,
                        policy: SitePolicy = DEFAULT_POLICY) -> DataFrame:
     """Nodes each cluster had in use per UTC day: jobs, node hours, the peak at one moment
-    and the share of the cluster's capacity.
+    and the share of the cluster's capacity. ``jobs`` has clusters of the same policy.
 
-    A job is cut at midnight, so every day is worked out on its own. The peak comes from the
-    nodes taken and given back, summed up first for each moment of the day.
+    A job is cut at midnight, so every day is worked out on its own. All figures come from the
+    nodes taken and given back, put in order within each hour; the totals of the hours then
+    make up the day. What is held until midnight needs no giving back.
     """
-    held = (jobs.where("JobIDRaw IS NOT NULL").groupBy("JobIDRaw", "cluster").agg(F.max("NNodes").alias("nodes"))
-            .where("nodes > 0").join(times.where("`End` > Start"), "JobIDRaw"))
-    second, day_s = F.lit(1), 86400
+    nodes = [F.struct(F.lit(c).alias("cluster"), F.max(F.when(F.col("cluster") == c, F.col("NNodes"))).alias("nodes"))
+             for c in policy.clusters()]
+    # grouped by job id alone, as the join needs it, so that the jobs are shuffled once
+    held = (jobs.where("JobIDRaw IS NOT NULL AND NNodes > 0").groupBy("JobIDRaw").agg(F.array(*nodes).alias("nodes"))
+            .select("JobIDRaw", F.inline("nodes")).where("nodes IS NOT NULL")
+            .join(times.where("`End` > Start"), "JobIDRaw"))
+    second, hour_s, day_s = F.lit(1), 3600, 86400
     first, last = F.floor(F.col("Start") / day_s), F.floor((F.col("End") - second) / day_s)
-    daily = (held.withColumn("day_no", F.explode(F.sequence(first, last)))
-             .withColumn("begin", F.greatest("Start", F.col("day_no") * day_s))
-             .withColumn("finish", F.least("End", (F.col("day_no") + 1) * day_s)))
-    totals = daily.groupBy("cluster", "day_no").agg(
-        F.count(F.lit(1)).alias("jobs"),
-        (F.sum(F.col("nodes") * (F.col("finish") - F.col("begin"))) / 3600.0).alias("node_hours"))
-    steps = F.array(F.struct(F.col("begin").alias("at"), F.col("nodes").alias("change")),
-                    F.struct(F.col("finish").alias("at"), (-F.col("nodes")).alias("change")))
-    moments = (daily.select("cluster", "day_no", F.inline(steps))
-               .groupBy("cluster", "day_no", "at").agg(F.sum("change").alias("change")))
-    running = F.sum("change").over(Window.partitionBy("cluster", "day_no").orderBy("at"))
-    peaks = (moments.withColumn("in_use", running)
-             .groupBy("cluster", "day_no").agg(F.max("in_use").cast("bigint").alias("peak_nodes")))
+    midnight = (F.col("day_no") + 1) * day_s
+    steps = F.array(F.struct(F.greatest("Start", F.col("day_no") * day_s).alias("at"), F.col("nodes").alias("change")),
+                    F.struct(F.when(F.col("End") < midnight, F.col("End")).alias("at"), (-F.col("nodes")).alias("change")))
+    changes = (held.withColumn("day_no", F.explode(F.sequence(first, last))).select("cluster", F.inline(steps))
+               .where("at IS NOT NULL").withColumn("hour_no", F.floor(F.col("at") / hour_s)))
+    until_midnight = day_s - F.pmod("at", F.lit(day_s))
+    hours = (changes.withColumn("in_use", F.sum("change").over(Window.partitionBy("cluster", "hour_no").orderBy("at")))
+             .groupBy("cluster", "hour_no").agg(
+                 F.count_if(F.col("change") > 0).alias("jobs"), F.sum("change").alias("change"),
+                 F.max("in_use").alias("peak"), F.sum(F.col("change") * until_midnight).alias("node_s"))
+             .withColumn("day_no", F.floor(F.col("hour_no") * hour_s / day_s)))
+    before = F.sum("change").over(Window.partitionBy("cluster", "day_no").orderBy("hour_no")) - F.col("change")
+    days = hours.withColumn("peak", before + F.col("peak")).groupBy("cluster", "day_no").agg(
+        F.sum("jobs").alias("jobs"), (F.sum("node_s") / 3600.0).alias("node_hours"),
+        F.max("peak").cast("bigint").alias("peak_nodes"))
     capacity = F.create_map(*[F.lit(x) for pair in policy.cluster_nodes.items() for x in pair])
-    return totals.join(peaks, ["cluster", "day_no"]).select(
+    return days.select(
         F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"), "cluster", "jobs", "node_hours",
         "peak_nodes", (F.col("node_hours") / (24 * capacity[F.col("cluster")])).alias("load"))
 
