@@ -42,6 +42,20 @@ def test_report_equals_reference_sql(spark, data_root, scale, job, sql):
     assert not differences(job(spark, f"{data_root}/{scale}").collect(), expected) and expected
 
 
+def test_grants_of_jobs_with_several_accounts(spark):
+    jobs = spark.createDataFrame([(1, "a"), (1, "a"), (1, "A"), (1, None), (1, None), (2, "b"), (3, "a"), (4, "a"), (None, "a")],
+                                 "JobIDRaw long, Account string")
+    times = spark.createDataFrame([(1, 86400), (2, 0), (2, 0), (3, None)], "JobIDRaw long, Submit long")
+    first, second = date(1970, 1, 1), date(1970, 1, 2)
+    granted = spark.createDataFrame([(7, "a", first, second), (8, "a", second, second), (9, "a", first, first), (10, None, first, second)],
+                                    "grant_id long, Account string, valid_from date, valid_to date")
+    report = grants.grant_at_submission(jobs, times, granted)
+    # the jobs and their times are each shuffled once
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(JobIDRaw") == 2
+    assert Counter(map(tuple, report.collect())) == {
+        (1, "a", second, 7): 1, (1, "a", second, 8): 1, (1, "A", second, None): 1, (1, None, second, None): 1, (2, "b", first, None): 2}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_ledger_equals_charging_row_by_row(spark, data_root, scale):
     submit = {r["JobIDRaw"]: r["Submit"] for r in table(data_root, scale, "job_times")}

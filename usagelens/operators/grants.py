Grants at submission (grant_at_submission): shuffle the jobs once instead of twice

Symptom: The report shuffled almost as much as the tables it reads.
Evidence: Over 0.06 GB of input it wrote and read 57 MB in shuffles: repeated job rows were dropped after dealing them out by id and account (23 MB), and the rest was dealt out again by id for the join with their times (24 MB).
Fix: Jobs are dealt out by id only, repeated rows are dropped in the order the join sorts them into anyway, and the join follows without another shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 352 -> 262 s, shuffle 0.61 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4256 -> 3580 s, shuffle 3.61 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 106 -> 99 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 337 -> 293 s, shuffle 0.61 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -26,9 +26,14 @@ def grant_at_submission(jobs: DataFrame, times: DataFrame, grants: DataFrame) ->
     """One row per job (JobIDRaw and Account) and grant that covered the day it was submitted; a job that none
     covered has one row with a NULL grant_id. Jobs without a submission time are left out.
 
-    Grants are looked up by account and month, so a job meets only the few that could cover it.
+    Repeated rows are dropped after dealing the jobs out by id, as the join with their times needs them, so that
+    they are shuffled and sorted once. Grants are looked up by account and month, so a job meets only the few that
+    could cover it.
     """
-    submitted = (jobs.where("JobIDRaw IS NOT NULL").select("JobIDRaw", "Account").distinct()
+    by_account = Window.partitionBy("JobIDRaw").orderBy("Account")
+    first_of_equals = F.rank().over(by_account) == F.row_number().over(by_account)
+    submitted = (jobs.where("JobIDRaw IS NOT NULL").select("JobIDRaw", "Account", first_of_equals.alias("first"))
+                 .where("first").select("JobIDRaw", "Account")
                  .join(times.select("JobIDRaw", submit_day("Submit").alias("submit_day")), "JobIDRaw")
                  .where("submit_day IS NOT NULL"))
     by_month = grants.where("valid_from <= valid_to").select(
