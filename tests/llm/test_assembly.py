@@ -89,7 +89,10 @@ def test_token_batches_count_once_and_changes_add_up(spark):
         token_rollup.commit_batch(first, store, "../b3")
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("blocks", [(1024, 4096), (5, 70)])   # everything in one block, or several on both sides
+def test_search_equals_brute_force(spark, monkeypatch, blocks):
+    monkeypatch.setattr(segment_search, "QUERY_BLOCK", blocks[0])
+    monkeypatch.setattr(segment_search, "CANDIDATE_BLOCK", blocks[1])
     rng = np.random.default_rng(0)
     vectors = [[float(x) for x in rng.normal(size=12)] for _ in range(300)] + [[0.5] * 12] * 60
     odd = [(900, None), (901, [None] * 12), (902, [float("nan")] * 12), (903, [float("inf")] * 12), (904, [])]

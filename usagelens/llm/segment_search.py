Nearest-vector search (op5_segment_search): copy the queries to the vectors, not the vectors to the queries

Symptom: After the faster scoring, more than half of the search's CPU time was spent in the JVM, reading and moving vectors.
Evidence: For 0.02 GB of input the search shuffled 86 MB, because every vector was copied to each block of queries, and it read the table twice only to count vectors and queries.
Fix: Blocks of queries, the smaller side, are copied to the blocks of vectors, and both are counted in one pass.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 156 -> 168 s, shuffle 0.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 42 -> 40 MB; at 6 GB of input CPU 2666 -> 1364 s, shuffle 14.08 -> 9.49 GB, spill 1.42 -> 0.03 GB, read 1.02 -> 0.77 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 0.6 GB of input CPU 148 -> 162 s, shuffle 0.13 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -112,12 +112,11 @@ def _search_batches(top: int) -> Callable:
     return run
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors of one length packed into blocks of about ``size``, and the number of blocks."""
-    number = max(1, -(-vectors.count() // size))
+def _blocks(vectors: DataFrame, number: int, name: str) -> DataFrame:
+    """Vectors of one length packed into ``number`` blocks."""
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number)).cast("int"))
     return dealt.groupBy("block", F.size("vector").alias("length")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias(name)), number
+        F.collect_list(F.struct("vec_id", "vector")).alias(name))
 
 
 def top_neighbours(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
@@ -128,10 +127,13 @@ def top_neighbours(vectors: DataFrame, is_query: Column, top: int = TOP) -> Data
     length are compared. A query with fewer candidates returns all of them.
     """
     vectors = vectors.where("vec_id IS NOT NULL")
-    queries, number = _blocks(vectors.where(is_query), QUERY_BLOCK, "queries")
-    candidates, _ = _blocks(vectors, CANDIDATE_BLOCK, "candidates")
-    work = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(number - 1)))).join(
-        queries, ["block", "length"])
+    counts = vectors.agg(F.count_if(is_query).alias("queries"), F.count(F.lit(1)).alias("candidates")).first()
+    number, candidate_blocks = max(1, -(-counts.queries // QUERY_BLOCK)), max(1, -(-counts.candidates // CANDIDATE_BLOCK))
+    queries = _blocks(vectors.where(is_query), number, "queries")
+    candidates = _blocks(vectors, candidate_blocks, "candidates")
+    # copying the queries to every block of candidates moves less than copying the candidates
+    work = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1)))).join(
+        candidates, ["block", "length"])
     found = work.select("queries", "candidates").repartition(max(number, 8) * 4).mapInArrow(
         _search_batches(top), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
